@@ -55,8 +55,11 @@ def metrics_slice(rows: DataFrame, **equals) -> DataFrame:
 
 # --- detail layer ----------------------------------------------------------------
 
-def dwd_order_columns(orders: DataFrame, etl_time) -> DataFrame:
-    """Detail-layer order row (16 columns) of each input row, without filtering."""
+def dwd_order_columns(orders: DataFrame, etl_time, keep: tuple = ()) -> DataFrame:
+    """Detail-layer order row (16 columns) of each input row, without filtering.
+
+    Columns named in ``keep`` are carried along after the 16.
+    """
     return orders.select(
         "order_id", "user_id",
         rules.clean_name("product_name").alias("product_name"),
@@ -71,6 +74,7 @@ def dwd_order_columns(orders: DataFrame, etl_time) -> DataFrame:
         rules.order_hour("order_time").alias("order_hour"),
         "updated_at",
         rules.processing_time(etl_time).alias("etl_time"),
+        *keep,
     )
 
 
