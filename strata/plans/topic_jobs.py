@@ -151,6 +151,14 @@ SELECT o.order_id, o.user_id, coalesce(u.username, 'Unknown User') AS username,
 FROM o LEFT JOIN u ON o.user_id = u.user_id
 """
 
+TOPIC_JSON_ROUNDTRIP_SQL = f"""
+SELECT order_id, user_id, product_name, product_category, quantity, unit_price, total_amount, order_status,
+       date_trunc('millisecond', order_time) AS order_time, date_trunc('millisecond', updated_at) AS updated_at,
+       _seq, date_trunc('millisecond', _ts) AS _ts
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _seq DESC) AS _rn FROM order_cdc)
+WHERE _rn = 1 AND _op <> 'd'
+"""
+
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.topic_messages(spark, tables_dir)

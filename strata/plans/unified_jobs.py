@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions import rules
 from strata.operators import layers, metrics
 from strata.plans.common import AS_OF, current_orders, current_users, current_valid_orders, materialize
-from strata.plans.layered_jobs import (_CURRENT, CATEGORY_CODE_SQL, CITY_LEVEL_SQL, USER_DERIVED_SQL,
-                                       WEEKEND_SQL, _round_mean_sql)
+from strata.plans.layered_jobs import (_ADS, _CURRENT, _DWS_ROWS, CATEGORY_CODE_SQL, CITY_LEVEL_SQL,
+                                       USER_DERIVED_SQL, WEEKEND_SQL, _round_mean_sql)
 
 DAILY_REVENUE_DATE = "2025-04-15"
 GROWTH_DAYS = 7
@@ -168,6 +168,15 @@ WITH {_CURRENT}
 SELECT o.order_id, o.user_id, {CITY_LEVEL_SQL} AS city_level FROM vo o JOIN cu u ON o.user_id = u.user_id
 """
 
+RECONCILED_LAYERS_SQL = f"""
+WITH {_CURRENT}, {_DWS_ROWS}, {_ADS}, {_VIEW_DWS}, {_VIEW_ADS},
+l AS (SELECT metric_date, count(*) AS n FROM a GROUP BY ALL),
+v AS (SELECT metric_date, count(*) AS n FROM vads GROUP BY ALL)
+SELECT coalesce(l.metric_date, v.metric_date) AS metric_date, coalesce(l.n, 0) AS layered_rows,
+       coalesce(v.n, 0) AS unified_rows, coalesce(l.n, 0) = coalesce(v.n, 0) AS matches
+FROM l FULL JOIN v ON l.metric_date IS NOT DISTINCT FROM v.metric_date
+"""
+
 
 def unified_orders_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.unified_orders(current_orders(spark, tables_dir), AS_OF)
