@@ -1,15 +1,20 @@
-"""JSON encoding and decoding of topic records, as Column expressions.
+"""JSON encoding and decoding of topic records.
 
 Records on the ODS topics are JSON objects with every column written out
 (nulls included) and times as ``yyyy-MM-dd HH:mm:ss.SSS``.  Decoding is
 strict about structure and types: a value is *well formed* only when it is a
 JSON object whose fields all parse as the column types.  Numbers may be
 quoted, fields may be absent or extra; times may use a space or a 'T'.
+
+Decoding runs in two projections: :func:`with_parsed` parses each value once
+into a struct of field texts (plus the object's key list), then
+:func:`typed_fields` converts those texts, reading struct fields, so the
+parse is never repeated per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +23,8 @@ TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{3})?$"
 
 ENCODE_OPTIONS = {"timestampNTZFormat": TIME_PATTERN, "ignoreNullFields": "false"}
+PARSED = "_parsed"
+KEYS = "_keys"
 _CORRUPT = "_corrupt_record"
 
 
@@ -32,9 +39,15 @@ def decode_exact(value: Column | str, schema: T.StructType) -> Column:
     return F.from_json(value, schema, {"timestampNTZFormat": TIME_PATTERN, "mode": "FAILFAST"})
 
 
-def _text_schema(fields: list[T.StructField]) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in fields]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+def with_parsed(df: DataFrame, value: str, names: list[str], keep: list) -> DataFrame:
+    """Project ``keep`` plus the value parsed once: field texts (``_parsed``) and keys (``_keys``)."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                          + [T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(F.col(value), schema,
+                         {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                          "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
+    return df.select(*keep, parsed.alias(PARSED), F.json_object_keys(F.col(value)).alias(KEYS),
+                     F.col(value).isNull().alias("_tombstone"))
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -42,39 +55,47 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.TimestampNTZType):
-        ok = text.rlike(TIME_TEXT)
-        return F.when(ok, F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+        return F.when(text.rlike(TIME_TEXT), F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
     return text.try_cast(data_type)
 
 
-def decode_fields(value: Column | str, fields: list[T.StructField]) -> dict[str, Column]:
-    """Decode a raw JSON value against ``fields``.
+def object_ok() -> Column:
+    """The parsed value is a JSON object (not malformed, not a tombstone)."""
+    return F.col(KEYS).isNotNull() & F.col(PARSED).isNotNull() & F.col(PARSED + "." + _CORRUPT).isNull()
 
-    Returns expressions for each typed field, plus:
 
-    * ``_present_<name>``: the field appears in the object (even as JSON null)
-    * ``_well_formed``: value is a JSON object and every field parses as its type
-    * ``_tombstone``: the value is NULL (a delete on an upsert topic)
+def typed_fields(fields: list[T.StructField]) -> dict[str, Column]:
+    """Typed fields of a frame made by :func:`with_parsed`.
+
+    Returns an expression per field, ``_present_<name>`` (the object names the
+    field, even as JSON null) and ``_well_formed`` (a JSON object whose fields
+    all parse as their types).
     """
-    value = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(value, _text_schema(fields),
-                         {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
-                          "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
-    keys = F.json_object_keys(value)
-    object_ok = keys.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    ok = object_ok()
     out: dict[str, Column] = {}
     types_ok = F.lit(True)
     for f in fields:
-        text = parsed[f.name]
+        text = F.col(PARSED + "." + f.name)
         typed = _typed(text, f.dataType)
-        out[f.name] = F.when(object_ok, typed)
-        out["_present_" + f.name] = F.array_contains(keys, f.name)
+        out[f.name] = F.when(ok, typed)
+        out["_present_" + f.name] = F.array_contains(F.col(KEYS), f.name)
         types_ok = types_ok & (text.isNull() | typed.isNotNull())
-    out["_tombstone"] = value.isNull()
-    out["_well_formed"] = value.isNotNull() & object_ok & types_ok
+    out["_well_formed"] = ~F.col("_tombstone") & ok & types_ok
     return out
 
 
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Keep the rows whose boolean column ``flag`` is true.
+
+    ``flag`` is computed from the parsed value.  A plain filter would be
+    pushed below the parsing projection with the parse inlined into its
+    condition once per field; emitting each kept row through a one-element
+    ``explode`` keeps the parse in its own projection, evaluated once.
+    """
+    keep = F.explode(F.when(F.col(flag), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", keep.alias("_kept")).drop("_kept")
+
+
 def key_id(msg_key: Column | str, name: str) -> Column:
     """The id inside a JSON message key such as ``{"order_id":7000000007}``."""
     msg_key = F.col(msg_key) if isinstance(msg_key, str) else msg_key

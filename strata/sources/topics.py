@@ -28,19 +28,22 @@ def decode_topic(messages: DataFrame, topic: str, with_presence: bool = False) -
     """
     fields = TOPIC_FIELDS[topic]
     key = TOPIC_KEYS[topic]
-    decoded = json_codec.decode_fields("msg_value", fields)
-    cols = [F.col("topic_partition"), F.col("topic_offset"), F.col("msg_time"),
+    keep = ["topic_partition", "topic_offset", "msg_time",
             json_codec.key_id("msg_key", key).alias("_key")]
+    parsed = json_codec.with_parsed(messages.where(F.col("topic") == topic), "msg_value",
+                                    [f.name for f in fields], keep)
+    decoded = json_codec.typed_fields(fields)
+    cols = ["topic_partition", "topic_offset", "msg_time", "_key"]
     cols += [decoded[f.name].alias(f.name) for f in fields]
     if with_presence:
         cols += [decoded["_present_" + f.name].alias("_present_" + f.name) for f in fields]
-    cols += [decoded["_tombstone"].alias("_tombstone"), decoded["_well_formed"].alias("_well_formed")]
-    return messages.where(F.col("topic") == topic).select(*cols)
+    cols += ["_tombstone", decoded["_well_formed"].alias("_well_formed")]
+    return parsed.select(*cols)
 
 
 def well_formed_records(messages: DataFrame, topic: str, with_presence: bool = False) -> DataFrame:
     """Records whose value is a well-formed object (tombstones and malformed values dropped)."""
-    return decode_topic(messages, topic, with_presence).where("_well_formed")
+    return json_codec.keep_where(decode_topic(messages, topic, with_presence), "_well_formed")
 
 
 def latest_records(messages: DataFrame, topic: str) -> DataFrame:
@@ -52,7 +55,8 @@ def latest_records(messages: DataFrame, topic: str) -> DataFrame:
     """
     key = TOPIC_KEYS[topic]
     fields = [f.name for f in TOPIC_FIELDS[topic] if f.name != key]
-    decoded = decode_topic(messages, topic).where("_tombstone OR _well_formed")
+    decoded = decode_topic(messages, topic).withColumn("_usable", F.col("_tombstone") | F.col("_well_formed"))
+    decoded = json_codec.keep_where(decoded, "_usable")
     latest = (decoded.groupBy(F.col("_key").alias(key))
               .agg(F.max_by(F.struct(*fields, "_tombstone"),
                             F.struct("topic_offset", "topic_partition")).alias("_r")))
@@ -64,12 +68,15 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
     A value is malformed when it is not NULL and is not a well-formed JSON
     object, or a field does not parse as its column's type.  Tombstones are
-    not malformed.  Records of other topics are not checked.
+    not malformed.  Records of other topics are not checked.  Each value is
+    parsed once, against the union of both topics' fields.
     """
+    names = list(dict.fromkeys(f.name for fs in TOPIC_FIELDS.values() for f in fs))
+    cols = ["topic", "topic_partition", "topic_offset", "msg_key", "msg_value"]
+    parsed = json_codec.with_parsed(messages.where(F.col("topic").isin(*TOPIC_FIELDS)), "msg_value", names, cols)
     malformed = F.lit(False)
-    for topic, fields in reversed(list(TOPIC_FIELDS.items())):
-        decoded = json_codec.decode_fields("msg_value", fields)
-        bad = ~decoded["_tombstone"] & ~decoded["_well_formed"]
+    for topic, fields in TOPIC_FIELDS.items():
+        bad = ~F.col("_tombstone") & ~json_codec.typed_fields(fields)["_well_formed"]
         malformed = F.when(F.col("topic") == topic, bad).otherwise(malformed)
-    return (messages.where(malformed)
-            .select("topic", "topic_partition", "topic_offset", "msg_key", "msg_value"))
+    flagged = parsed.select(*cols, malformed.alias("_malformed"))
+    return json_codec.keep_where(flagged, "_malformed").select(*cols)
