@@ -221,8 +221,16 @@ def daily_revenue(orders: DataFrame, date: str) -> DataFrame:
         F.count(F.lit(1)).alias("daily_orders"))
 
 
-def daily_city_summary(wide: DataFrame) -> DataFrame:
-    """Order count and revenue per day and (defaulted) city of the wide table."""
+def daily_city_summary(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Order count and revenue per day and city of the wide order table.
+
+    Reads only what the wide row's date and (defaulted) city need: valid
+    orders left-joined to their users' city.
+    """
+    j = layers.valid_orders(orders).select("user_id", "total_amount", "order_time").join(
+        users.select("user_id", "city"), "user_id", "left")
+    wide = j.select(rules.date_string("order_time").alias("order_date"),
+                    rules.with_user_default("city", "city").alias("city"), "total_amount")
     return wide.groupBy("order_date", "city").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"))

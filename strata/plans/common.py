@@ -27,19 +27,35 @@ def user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.user_changes(spark, tables_dir)
 
 
-def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current orders: last change per order wins, deletes remove the order (10 columns, _seq, _ts)."""
-    return changelog.current_state(order_changes(spark, tables_dir), S.ORDER_KEY)
+def _pruned(changes: DataFrame, key: str, columns: list[str] | None) -> DataFrame:
+    """Keep only ``columns`` (plus key and change metadata) before the last-change-wins step.
 
+    The step packs the row into one struct, which hides unused columns from
+    Catalyst's pruning; selecting first keeps them out of the Parquet scan.
+    """
+    if not columns:
+        return changes
+    return changes.select(*dict.fromkeys([key, *columns, "_op", "_seq"]))
 
-def current_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def current_orders(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current orders: last change per order wins, deletes remove the order (10 columns, _seq, _ts).
+
+    With ``columns``, only those columns (and the key and ``_seq``) are read.
+    """
+    return changelog.current_state(_pruned(order_changes(spark, tables_dir), S.ORDER_KEY, columns), S.ORDER_KEY)
+
+
+def current_users(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Current users: last change per user wins, deletes remove the user (7 columns, _seq, _ts)."""
-    return changelog.current_state(user_changes(spark, tables_dir), S.USER_KEY)
+    return changelog.current_state(_pruned(user_changes(spark, tables_dir), S.USER_KEY, columns), S.USER_KEY)
 
 
-def current_valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_valid_orders(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Current orders the cleaning layer accepts (a user and a positive amount)."""
-    return layers.valid_orders(current_orders(spark, tables_dir))
+    if columns:
+        columns = [*columns, "user_id", "total_amount"]
+    return layers.valid_orders(current_orders(spark, tables_dir, columns))
 
 
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:

@@ -20,6 +20,8 @@ from strata.session import new_run_dir
 from strata.sources import logs
 
 SLICE_DATE = "2025-04-15"
+# Order columns the summaries and reports read.
+SUMMARY_ORDER_COLUMNS = ["user_id", "product_category", "total_amount", "order_time"]
 
 _CURRENT = """
 co AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _seq DESC) AS _rn
@@ -158,8 +160,8 @@ def layered_dwd_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dws_order_summary_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.dws_order_summary(current_orders(spark, tables_dir),
-                                     current_users(spark, tables_dir), AS_OF)
+    return metrics.dws_order_summary(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                     current_users(spark, tables_dir, ["city"]), AS_OF)
 
 
 def dws_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,18 +190,20 @@ def top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_with_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current order with its user's city level (NULL when the user is unknown)."""
-    return layers.orders_with_level(current_orders(spark, tables_dir), current_users(spark, tables_dir))
+    return layers.orders_with_level(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                    current_users(spark, tables_dir, ["city"]))
 
 
 def daily_level_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per day and city level over valid current orders."""
-    return metrics.daily_level_revenue(current_orders(spark, tables_dir), current_users(spark, tables_dir))
+    return metrics.daily_level_revenue(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                       current_users(spark, tables_dir, ["city"]))
 
 
 def daily_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order count and revenue per day and city of the wide order table."""
-    wide = layers.orders_wide(current_orders(spark, tables_dir), current_users(spark, tables_dir), AS_OF)
-    return metrics.daily_city_summary(wide)
+    return metrics.daily_city_summary(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                      current_users(spark, tables_dir, ["city"]))
 
 
 def layered_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:

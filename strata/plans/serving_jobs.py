@@ -198,7 +198,7 @@ def serving_parity_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_user_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide rows a streaming join must correct: the user's current version is newer than the order's."""
-    orders = layers.valid_orders(current_orders(spark, tables_dir)).select(
+    orders = layers.valid_orders(current_orders(spark, tables_dir, ["user_id", "total_amount", "_ts"])).select(
         "order_id", "user_id", F.col("_ts").alias("order_ts"))
     users = changelog.latest_by_key(
         user_changes(spark, tables_dir).select("user_id", "_op", "_seq", "_ts"), S.USER_KEY)

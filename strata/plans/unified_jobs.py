@@ -19,6 +19,8 @@ DAILY_REVENUE_DATE = "2025-04-15"
 GROWTH_DAYS = 7
 PROFILE_DAYS = 30
 RECENT_DAYS = 7
+# Order columns the summaries and reports read.
+SUMMARY_ORDER_COLUMNS = ["user_id", "product_category", "total_amount", "order_time"]
 
 _RANKED = f"""
 uo AS (SELECT o.order_id, o.user_id, trim(o.product_name, ' ') AS product_name, o.product_category,
@@ -194,7 +196,8 @@ def unified_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dws_summary_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily summary over the lake: valid orders with a matching user."""
-    return metrics.dws_summary_view(current_orders(spark, tables_dir), current_users(spark, tables_dir), AS_OF)
+    return metrics.dws_summary_view(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                    current_users(spark, tables_dir, ["city"]), AS_OF)
 
 
 def ads_metrics_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +207,8 @@ def ads_metrics_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def today_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Today's orders by city level and category code, highest revenue first."""
-    return metrics.today_orders_report(current_orders(spark, tables_dir), current_users(spark, tables_dir), AS_OF)
+    return metrics.today_orders_report(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                       current_users(spark, tables_dir, ["city"]), AS_OF)
 
 
 def growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,45 +218,52 @@ def growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyers, orders, spend and mean order value by city level and carrier, last 30 days."""
-    return metrics.user_profile_report(current_users(spark, tables_dir), current_orders(spark, tables_dir),
+    return metrics.user_profile_report(current_users(spark, tables_dir, ["city", "phone"]),
+                                       current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
                                        AS_OF, PROFILE_DAYS)
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and order count of one day."""
-    return metrics.daily_revenue(current_orders(spark, tables_dir), DAILY_REVENUE_DATE)
+    return metrics.daily_revenue(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS), DAILY_REVENUE_DATE)
 
 
 def daily_order_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's valid orders ranked by amount, largest first, ties sharing a rank."""
-    orders = current_valid_orders(spark, tables_dir).withColumn("order_date", rules.date_string("order_time"))
+    orders = current_valid_orders(spark, tables_dir, ["order_time"]).withColumn(
+        "order_date", rules.date_string("order_time"))
     return layers.daily_order_rank(orders.select("order_id", "order_date", "total_amount"))
 
 
 def category_order_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's valid orders ranked by amount within their raw category."""
-    orders = current_valid_orders(spark, tables_dir).withColumn("order_date", rules.date_string("order_time"))
+    orders = current_valid_orders(spark, tables_dir, ["product_category", "order_time"]).withColumn(
+        "order_date", rules.date_string("order_time"))
     return layers.category_order_rank(orders.select("order_id", "product_category", "order_date", "total_amount"))
 
 
 def revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day revenue growth per city level against the previous date with revenue."""
-    return metrics.revenue_growth(current_orders(spark, tables_dir), current_users(spark, tables_dir))
+    return metrics.revenue_growth(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                  current_users(spark, tables_dir, ["city"]))
 
 
 def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid current orders of the last seven days by order date, open-ended toward the future."""
-    orders = current_valid_orders(spark, tables_dir).withColumn("order_date", rules.date_string("order_time"))
+    orders = current_valid_orders(spark, tables_dir, ["order_time"]).withColumn(
+        "order_date", rules.date_string("order_time"))
     return layers.recent(orders, "order_date", RECENT_DAYS, AS_OF).select(
         "order_id", "user_id", "order_date", "total_amount")
 
 
 def users_with_recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users paired with their valid orders of the last 30 days."""
-    return layers.users_with_recent_orders(current_users(spark, tables_dir), current_orders(spark, tables_dir),
+    return layers.users_with_recent_orders(current_users(spark, tables_dir, ["user_id"]),
+                                           current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
                                            AS_OF, PROFILE_DAYS)
 
 
 def orders_with_level_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid current orders with their user's city level; orders without a user drop out."""
-    return layers.orders_with_level_matched(current_orders(spark, tables_dir), current_users(spark, tables_dir))
+    return layers.orders_with_level_matched(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
+                                            current_users(spark, tables_dir, ["city"]))
