@@ -182,9 +182,13 @@ def unified_orders(orders: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def unified_users(users: DataFrame, as_of=None) -> DataFrame:
-    """Lake rows for users: the seven columns, derived attributes and layer metadata."""
-    d = user_derived_columns(as_of)
+def unified_users(users: DataFrame, as_of=None, today=None) -> DataFrame:
+    """Lake rows for users: the seven columns, derived attributes and layer metadata.
+
+    ``as_of`` stamps ``process_time``; account age counts days up to ``today``
+    (``as_of`` when not given).
+    """
+    d = user_derived_columns(as_of if today is None else today)
     return valid_users(users).select(
         *S.USER_COLUMNS, *[d[k].alias(k) for k in d],
         F.lit("DWD").alias("data_layer"),

@@ -57,6 +57,9 @@ def batch_clock() -> str:
 class WarehouseMaintainer:
     """State and per-batch logic that keeps chosen layers current.
 
+    Rows are stamped with the batch's processing time; ``today`` pins the
+    business date that account ages count up to.
+
     ``outputs`` picks the maintained tables among ``dwd`` (detail orders),
     ``wide`` (wide orders), ``serving`` (serving table), ``dws`` (layered
     daily summary), ``ads`` (layered metrics, implies ``dws``) and ``lake``
@@ -64,8 +67,10 @@ class WarehouseMaintainer:
     kept: every other table is derived from them.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, outputs=ALL_OUTPUTS):
+    def __init__(self, spark: SparkSession, state_dir: str, outputs=ALL_OUTPUTS, today=None):
         self.spark = spark
+        # The business date that account ages count up to; the batch clock when not given.
+        self.today = today
         self.outputs = set(outputs) | ({"dws"} if "ads" in outputs else set())
         empty_orders = spark.createDataFrame([], S.ORDER_CHANGES)
         empty_users = spark.createDataFrame([], S.USER_CHANGES)
@@ -227,7 +232,7 @@ class WarehouseMaintainer:
             lake.unpersist()
         finally:
             dates.unpersist()
-        users = layers.unified_users(cur_users.join(changed_users, S.USER_KEY, "left_semi"), now)
+        users = layers.unified_users(cur_users.join(changed_users, S.USER_KEY, "left_semi"), now, self.today)
         gone_users = VersionedTable.tombstones(
             changed_users.join(users.select(S.USER_KEY), S.USER_KEY, "left_anti"), batch_id)
         self.lake_users.write(users.withColumn("_version", F.lit(batch_id)).withColumn("_deleted", F.lit(False))
