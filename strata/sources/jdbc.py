@@ -25,7 +25,7 @@ def range_predicates(column: str, lower: int, upper: int, parts: int) -> list[st
     bounds = [lower + i * stride for i in range(1, parts)]
     bounds = [b for b in bounds if b <= upper]
     if not bounds:
-        return [f"1 = 1"]
+        return ["1 = 1"]
     preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]
     preds += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(bounds, bounds[1:])]
     preds.append(f"{column} >= {bounds[-1]}")
@@ -51,11 +51,12 @@ def jdbc_upsert(batch: DataFrame, url: str, table: str, key: str, columns: list[
     props = dict(properties or {})
     staging = staging or f"{table}_staging"
     spark = batch.sparkSession
+    # Spark creates the staging table with quoted column names; the target's are the user's.
     cols = ", ".join(columns)
-    sets = ", ".join(f"t.{c} = s.{c}" for c in columns if c != key)
-    merge = (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+    sets = ", ".join(f'{c} = s."{c}"' for c in columns if c != key)
+    merge = (f'MERGE INTO {table} t USING {staging} s ON t.{key} = s."{key}" '
              f"WHEN MATCHED THEN UPDATE SET {sets} "
-             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({', '.join('s.' + c for c in columns)})")
+             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({', '.join(f's.{chr(34)}{c}{chr(34)}' for c in columns)})")
     attempt = 0
     while True:
         try:
@@ -78,7 +79,7 @@ def jdbc_delete_keys(keys: DataFrame, url: str, table: str, key: str,
     staging = staging or f"{table}_deletes"
     keys.select(key).write.mode("overwrite").option("truncate", "true").jdbc(url, staging, properties=props)
     _execute(keys.sparkSession, url, props,
-             [f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})"])
+             [f'DELETE FROM {table} WHERE {key} IN (SELECT "{key}" FROM {staging})'])
 
 
 def _execute(spark: SparkSession, url: str, props: dict[str, str], statements: list[str]) -> None:
