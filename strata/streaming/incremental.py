@@ -95,12 +95,8 @@ class WarehouseMaintainer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of the entity-tagged change stream."""
-        batch = batch.persist()
-        try:
-            orders, users = stream_sources.split_changes(batch)
-            self.apply(orders, users, batch_id)
-        finally:
-            batch.unpersist()
+        orders, users = stream_sources.split_changes(batch)
+        self.apply(orders, users, batch_id)
 
     def process_topics(self, batch: DataFrame, batch_id: int, quarantine_dir: str | None = None) -> None:
         """Handle one micro-batch of raw topic records; malformed ones are set aside."""
@@ -118,18 +114,16 @@ class WarehouseMaintainer:
 
     def apply(self, order_changes: DataFrame, user_changes: DataFrame, batch_id: int) -> None:
         now = batch_clock()
-        oc = changelog.distinct_changes(order_changes, S.ORDER_KEY).persist()
-        uc = changelog.distinct_changes(user_changes, S.USER_KEY).persist()
-        try:
-            self.order_log.write(_as_log_rows(oc), batch_id, now)
-            self.user_log.write(_as_log_rows(uc), batch_id, now)
-            if "dwd" in self.outputs:
-                self._detail(oc, batch_id, now)
-            if self.outputs & {"wide", "serving", "dws", "ads", "lake"}:
-                self._derived(oc, uc, batch_id, now)
-        finally:
-            oc.unpersist()
-            uc.unpersist()
+        # Store the batch's distinct changes first; every later step reads them back
+        # from storage, so no step depends on the source or on cached data.
+        self.order_log.write(_as_log_rows(changelog.distinct_changes(order_changes, S.ORDER_KEY)), batch_id, now)
+        self.user_log.write(_as_log_rows(changelog.distinct_changes(user_changes, S.USER_KEY)), batch_id, now)
+        oc = self.order_log.batch_rows(batch_id).drop("_version", "_deleted", "_written_at")
+        uc = self.user_log.batch_rows(batch_id).drop("_version", "_deleted", "_written_at")
+        if "dwd" in self.outputs:
+            self._detail(oc, batch_id, now)
+        if self.outputs & {"wide", "serving", "dws", "ads", "lake"}:
+            self._derived(oc, uc, batch_id, now)
 
     def _detail(self, oc: DataFrame, batch_id: int, now: str) -> None:
         """Each change's detail row, versioned by ``_seq``; a delete or invalid version is a tombstone."""
@@ -141,8 +135,9 @@ class WarehouseMaintainer:
     def _derived(self, oc: DataFrame, uc: DataFrame, batch_id: int, now: str) -> None:
         changed_orders = oc.select(S.ORDER_KEY).distinct()
         changed_users = uc.select(S.USER_KEY).distinct()
-        cur_orders = self.order_log.current()
-        cur_users = self.user_log.current()
+        # Current state is read once per batch and reused by every step below.
+        cur_orders = self.order_log.current().persist()
+        cur_users = self.user_log.current().persist()
         prev_orders = self.order_log.current(before_batch=batch_id)
         affected = (changed_orders
                     .unionByName(cur_orders.join(changed_users, S.USER_KEY, "left_semi").select(S.ORDER_KEY))
@@ -157,6 +152,8 @@ class WarehouseMaintainer:
                 self._lake(changed_orders, changed_users, cur_orders, prev_orders, cur_users, batch_id, now)
         finally:
             affected.unpersist()
+            cur_orders.unpersist()
+            cur_users.unpersist()
 
     def _wide(self, affected, cur_orders, cur_users, batch_id, now) -> None:
         wide = layers.orders_wide(cur_orders.join(affected, S.ORDER_KEY, "left_semi"), cur_users, now)

@@ -28,8 +28,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.default.parallelism": "4",
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strata-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
