@@ -61,5 +61,5 @@ def current_valid_orders(spark: SparkSession, tables_dir: str, columns: list[str
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder for ``job`` and return the stored table."""
     path = new_run_dir(spark, job)
-    tables.write_parquet(df, path)
+    tables.write_parquet(df, path, mode="overwrite")
     return spark.read.parquet(path)

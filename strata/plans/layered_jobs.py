@@ -214,10 +214,21 @@ def layered_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     JSON rows.  Returns, per log, its name, folder and record count as stored.
     """
     root = new_run_dir(spark, "layered_warehouse")
-    oc = changelog.distinct_changes(order_changes(spark, tables_dir), S.ORDER_KEY)
-    uc = changelog.distinct_changes(user_changes(spark, tables_dir), S.USER_KEY)
-    orders = changelog.current_state(oc, S.ORDER_KEY)
-    users = changelog.current_state(uc, S.USER_KEY)
+    # Each layer reads the deduplicated logs and the current state; they are
+    # cached for the job (memory, spilling to disk) instead of recomputed per log.
+    oc = changelog.distinct_changes(order_changes(spark, tables_dir), S.ORDER_KEY).persist()
+    uc = changelog.distinct_changes(user_changes(spark, tables_dir), S.USER_KEY).persist()
+    orders = changelog.current_state(oc, S.ORDER_KEY).persist()
+    users = changelog.current_state(uc, S.USER_KEY).persist()
+    try:
+        return _write_layer_logs(spark, root, oc, uc, orders, users)
+    finally:
+        for cached in (oc, uc, orders, users):
+            cached.unpersist()
+
+
+def _write_layer_logs(spark: SparkSession, root: str, oc: DataFrame, uc: DataFrame,
+                      orders: DataFrame, users: DataFrame) -> DataFrame:
     dws = metrics.dws_order_summary(orders, users, AS_OF)
     dws_path = f"{root}/dws_order_summary"
     logs.write_log(logs.append_records(dws, "dws_order_summary"), dws_path)

@@ -57,22 +57,31 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None, retries: int = 3,
                   backoff_seconds: float = 1.0) -> None:
     """Write ``df`` to ``path``, retrying a failed attempt.
 
-    Callers write to a fresh folder (or a folder only they own, such as one
-    micro-batch's), so an overwrite after a failed attempt is safe.
+    By default an existing folder is an error.  Only a caller that owns the
+    folder (one it created in this run, or a micro-batch's own folder that a
+    replay rewrites) passes ``mode="overwrite"``.  A retry after a failed
+    attempt overwrites what that attempt left.
     """
     attempt = 0
     while True:
         try:
-            writer = df.write.mode(mode)
+            writer = df.write.mode(mode if attempt == 0 else "overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
             return
+        except AnalysisException as err:
+            if "already exists" in str(err).lower() or "PATH_ALREADY_EXISTS" in str(err):
+                raise  # someone else's folder: never retried into an overwrite
+            attempt += 1
+            if attempt >= retries:
+                raise
+            time.sleep(backoff_seconds * attempt)
         except Exception:
             attempt += 1
             if attempt >= retries:

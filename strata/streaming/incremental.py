@@ -103,7 +103,7 @@ class WarehouseMaintainer:
         batch = batch.persist()
         try:
             if quarantine_dir:
-                write_parquet(topics.quarantine(batch), f"{quarantine_dir}/batch_id={batch_id}")
+                write_parquet(topics.quarantine(batch), f"{quarantine_dir}/batch_id={batch_id}", mode="overwrite")
             orders = stream_sources.topic_changes(batch, S.TOPIC_ORDERS)
             users = stream_sources.topic_changes(batch, S.TOPIC_USERS)
             self.apply(orders, users, batch_id)

@@ -52,3 +52,14 @@ def test_keyed_log_writes_tombstones_and_round_trips(spark, scratch):
     decoded = spark.createDataFrame([(back[0]["value"],)], "v string").select(
         json_codec.decode_exact("v", schema).alias("r")).first()["r"]
     assert decoded["name"] == "x\t　中" and decoded["t"] == dt.datetime(2025, 1, 1, 1, 2, 3, 456000)
+
+
+def test_writers_never_overwrite_a_callers_folder(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from strata.sources.tables import write_parquet
+    target = f"{scratch}/theirs"
+    spark.range(3).write.parquet(target)
+    with pytest.raises(AnalysisException):
+        write_parquet(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
