@@ -160,6 +160,7 @@ def layered_dwd_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dws_order_summary_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily order summary as a lazy frame, not written."""
     return metrics.dws_order_summary(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
                                      current_users(spark, tables_dir, ["city"]), AS_OF)
 
@@ -170,6 +171,7 @@ def dws_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ads_business_metrics_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business metrics as a lazy frame, not written."""
     return metrics.ads_business_metrics(dws_order_summary_frame(spark, tables_dir), AS_OF)
 
 

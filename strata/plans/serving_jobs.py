@@ -150,6 +150,7 @@ def _serving(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_wide_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide order rows as a lazy frame."""
     return layers.orders_wide(current_orders(spark, tables_dir), current_users(spark, tables_dir), AS_OF)
 
 

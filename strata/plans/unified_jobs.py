@@ -181,6 +181,7 @@ FROM l FULL JOIN v ON l.metric_date IS NOT DISTINCT FROM v.metric_date
 
 
 def unified_orders_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake rows for orders as a lazy frame, not written."""
     return layers.unified_orders(current_orders(spark, tables_dir), AS_OF)
 
 
