@@ -138,40 +138,57 @@ class WarehouseMaintainer:
         # Current state is read once per batch and reused by every step below.
         cur_orders = self.order_log.current().persist()
         cur_users = self.user_log.current().persist()
+        # Before the first stored batch every key is affected: recompute in bulk,
+        # with no affected-key joins and no tombstones (nothing was stored to remove).
+        bulk = not any(b < batch_id for b in self.order_log.batch_ids() | self.user_log.batch_ids())
         prev_orders = self.order_log.current(before_batch=batch_id)
-        affected = (changed_orders
-                    .unionByName(cur_orders.join(changed_users, S.USER_KEY, "left_semi").select(S.ORDER_KEY))
-                    .unionByName(prev_orders.join(changed_users, S.USER_KEY, "left_semi").select(S.ORDER_KEY))
-                    .distinct().persist())
+        affected = None
+        if not bulk:
+            affected = (changed_orders
+                        .unionByName(cur_orders.join(changed_users, S.USER_KEY, "left_semi").select(S.ORDER_KEY))
+                        .unionByName(prev_orders.join(changed_users, S.USER_KEY, "left_semi").select(S.ORDER_KEY))
+                        .distinct().persist())
         try:
             if self.outputs & {"wide", "serving"}:
                 self._wide(affected, cur_orders, cur_users, batch_id, now)
             if "dws" in self.outputs:
                 self._summaries(affected, cur_orders, prev_orders, cur_users, batch_id, now)
             if "lake" in self.outputs:
-                self._lake(changed_orders, changed_users, cur_orders, prev_orders, cur_users, batch_id, now)
+                self._lake(None if bulk else changed_orders, None if bulk else changed_users,
+                           cur_orders, prev_orders, cur_users, batch_id, now)
         finally:
-            affected.unpersist()
+            if affected is not None:
+                affected.unpersist()
             cur_orders.unpersist()
             cur_users.unpersist()
 
+    @staticmethod
+    def _versioned(rows: DataFrame, batch_id: int, gone: DataFrame | None) -> DataFrame:
+        live = rows.withColumn("_version", F.lit(batch_id).cast("long")).withColumn("_deleted", F.lit(False))
+        return live if gone is None else live.unionByName(gone, allowMissingColumns=True)
+
     def _wide(self, affected, cur_orders, cur_users, batch_id, now) -> None:
-        wide = layers.orders_wide(cur_orders.join(affected, S.ORDER_KEY, "left_semi"), cur_users, now)
-        wide = wide.persist()
+        orders = cur_orders if affected is None else cur_orders.join(affected, S.ORDER_KEY, "left_semi")
+        wide = layers.orders_wide(orders, cur_users, now).persist()
         try:
-            gone = VersionedTable.tombstones(affected.join(wide.select(S.ORDER_KEY), S.ORDER_KEY, "left_anti"),
-                                             batch_id)
-            live = wide.withColumn("_version", F.lit(batch_id)).withColumn("_deleted", F.lit(False))
+            gone = None
+            if affected is not None:
+                gone = VersionedTable.tombstones(
+                    affected.join(wide.select(S.ORDER_KEY), S.ORDER_KEY, "left_anti"), batch_id)
             if "wide" in self.outputs:
-                self.wide.write(live.unionByName(gone, allowMissingColumns=True), batch_id, now)
+                self.wide.write(self._versioned(wide, batch_id, gone), batch_id, now)
             if "serving" in self.outputs:
-                served = layers.serving_orders(wide, now).withColumn("_version", F.lit(batch_id)) \
-                    .withColumn("_deleted", F.lit(False))
-                self.serving.write(served.unionByName(gone, allowMissingColumns=True), batch_id, now)
+                self.serving.write(self._versioned(layers.serving_orders(wide, now), batch_id, gone), batch_id, now)
         finally:
             wide.unpersist()
 
     def _summaries(self, affected, cur_orders, prev_orders, cur_users, batch_id, now) -> None:
+        if affected is None:
+            self.dws.write(self._versioned(metrics.dws_order_summary(cur_orders, cur_users, now), batch_id, None),
+                           batch_id, now)
+            if "ads" in self.outputs:
+                self._metrics(None, batch_id, now)
+            return
         slice_cols = ["stat_date", "product_category_code"]
 
         def with_slice(orders: DataFrame) -> DataFrame:
@@ -188,30 +205,35 @@ class WarehouseMaintainer:
             old = self.dws.current(before_batch=batch_id)
             old = old.join(slices, _null_safe(old, slices, slice_cols), "left_semi")
             gone = old.join(fresh, _null_safe(old, fresh, metrics.DWS_KEYS), "left_anti").select(*metrics.DWS_KEYS)
-            rows = (fresh.withColumn("_version", F.lit(batch_id)).withColumn("_deleted", F.lit(False))
-                    .unionByName(VersionedTable.tombstones(gone, batch_id), allowMissingColumns=True))
-            self.dws.write(rows, batch_id, now)
+            self.dws.write(self._versioned(fresh, batch_id, VersionedTable.tombstones(gone, batch_id)), batch_id, now)
             fresh.unpersist()
             if "ads" in self.outputs:
-                dates = slices.select("stat_date").distinct()
-                self._metrics(dates, batch_id, now)
+                self._metrics(slices.select("stat_date").distinct(), batch_id, now)
         finally:
             slices.unpersist()
 
-    def _metrics(self, dates: DataFrame, batch_id: int, now: str) -> None:
+    def _metrics(self, dates: DataFrame | None, batch_id: int, now: str) -> None:
         dws = self.dws.current()
+        if dates is None:
+            self.ads.write(self._versioned(metrics.ads_business_metrics(dws, now), batch_id, None), batch_id, now)
+            return
         dws = dws.join(dates, dws["stat_date"].eqNullSafe(dates["stat_date"]), "left_semi")
         fresh = metrics.ads_business_metrics(dws, now).persist()
         d = dates.withColumnRenamed("stat_date", "metric_date")
         old = self.ads.current(before_batch=batch_id)
         old = old.join(d, old["metric_date"].eqNullSafe(d["metric_date"]), "left_semi")
         gone = old.join(fresh, _null_safe(old, fresh, metrics.ADS_KEYS), "left_anti").select(*metrics.ADS_KEYS)
-        rows = (fresh.withColumn("_version", F.lit(batch_id)).withColumn("_deleted", F.lit(False))
-                .unionByName(VersionedTable.tombstones(gone, batch_id), allowMissingColumns=True))
-        self.ads.write(rows, batch_id, now)
+        self.ads.write(self._versioned(fresh, batch_id, VersionedTable.tombstones(gone, batch_id)), batch_id, now)
         fresh.unpersist()
 
     def _lake(self, changed_orders, changed_users, cur_orders, prev_orders, cur_users, batch_id, now) -> None:
+        if changed_orders is None:
+            self.lake_orders.write(self._versioned(layers.unified_orders(cur_orders, now), batch_id, None),
+                                   batch_id, now)
+            self.lake_users.write(self._versioned(layers.unified_users(cur_users, now, self.today), batch_id, None),
+                                  batch_id, now)
+            return
+
         def dates_of(orders: DataFrame) -> DataFrame:
             return (orders.join(changed_orders, S.ORDER_KEY, "left_semi")
                     .select(rules.date_string("order_time").alias("order_date")))
@@ -223,17 +245,14 @@ class WarehouseMaintainer:
             lake = layers.unified_orders(day_orders, now).persist()
             gone = VersionedTable.tombstones(
                 changed_orders.join(lake.select(S.ORDER_KEY), S.ORDER_KEY, "left_anti"), batch_id)
-            rows = (lake.withColumn("_version", F.lit(batch_id)).withColumn("_deleted", F.lit(False))
-                    .unionByName(gone, allowMissingColumns=True))
-            self.lake_orders.write(rows, batch_id, now)
+            self.lake_orders.write(self._versioned(lake, batch_id, gone), batch_id, now)
             lake.unpersist()
         finally:
             dates.unpersist()
         users = layers.unified_users(cur_users.join(changed_users, S.USER_KEY, "left_semi"), now, self.today)
         gone_users = VersionedTable.tombstones(
             changed_users.join(users.select(S.USER_KEY), S.USER_KEY, "left_anti"), batch_id)
-        self.lake_users.write(users.withColumn("_version", F.lit(batch_id)).withColumn("_deleted", F.lit(False))
-                              .unionByName(gone_users, allowMissingColumns=True), batch_id, now)
+        self.lake_users.write(self._versioned(users, batch_id, gone_users), batch_id, now)
 
 
 def _as_log_rows(changes: DataFrame) -> DataFrame:
