@@ -12,6 +12,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Longest text a merge carries over from the staging table.
+VARCHAR_LIMIT = 32672
+
 
 def range_predicates(column: str, lower: int, upper: int, parts: int) -> list[str]:
     """WHERE clauses that split ``column`` into ``parts`` ranges covering every value.
@@ -51,12 +54,19 @@ def jdbc_upsert(batch: DataFrame, url: str, table: str, key: str, columns: list[
     props = dict(properties or {})
     staging = staging or f"{table}_staging"
     spark = batch.sparkSession
-    # Spark creates the staging table with quoted column names; the target's are the user's.
+    # Spark creates the staging table with quoted column names (the target's are
+    # the user's) and may store text as a large-object type, which some databases
+    # cannot merge from; text is cast to VARCHAR on the way in.
+    text = {f.name for f in batch.schema.fields if f.dataType.simpleString() == "string"}
+
+    def src(c: str) -> str:
+        return f'CAST(s."{c}" AS VARCHAR({VARCHAR_LIMIT}))' if c in text else f's."{c}"'
+
     cols = ", ".join(columns)
-    sets = ", ".join(f'{c} = s."{c}"' for c in columns if c != key)
+    sets = ", ".join(f"{c} = {src(c)}" for c in columns if c != key)
     merge = (f'MERGE INTO {table} t USING {staging} s ON t.{key} = s."{key}" '
              f"WHEN MATCHED THEN UPDATE SET {sets} "
-             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({', '.join(f's.{chr(34)}{c}{chr(34)}' for c in columns)})")
+             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({', '.join(src(c) for c in columns)})")
     attempt = 0
     while True:
         try:
@@ -103,3 +113,17 @@ def _execute(spark: SparkSession, url: str, props: dict[str, str], statements: l
         raise
     finally:
         conn.close()
+
+
+def serving_sink(url: str, table: str, columns: list[str], key: str = "order_id",
+                 properties: dict[str, str] | None = None):
+    """A per-batch sink for the streamed serving table: upsert live rows, delete removed keys.
+
+    Both statements are idempotent, so a replayed micro-batch leaves the
+    database as it was.
+    """
+    def write(live: DataFrame, removed_keys: DataFrame | None, batch_id: int) -> None:
+        jdbc_upsert(live, url, table, key, columns, properties, staging=f"{table}_staging")
+        if removed_keys is not None:
+            jdbc_delete_keys(removed_keys, url, table, key, properties, staging=f"{table}_deletes")
+    return write

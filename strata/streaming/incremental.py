@@ -67,8 +67,11 @@ class WarehouseMaintainer:
     kept: every other table is derived from them.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, outputs=ALL_OUTPUTS, today=None):
+    def __init__(self, spark: SparkSession, state_dir: str, outputs=ALL_OUTPUTS, today=None,
+                 serving_sink=None):
         self.spark = spark
+        # Optional external copy of the serving table, e.g. strata.sources.jdbc.serving_sink.
+        self.serving_sink = serving_sink
         # The business date that account ages count up to; the batch clock when not given.
         self.today = today
         self.outputs = set(outputs) | ({"dws"} if "ads" in outputs else set())
@@ -178,7 +181,12 @@ class WarehouseMaintainer:
             if "wide" in self.outputs:
                 self.wide.write(self._versioned(wide, batch_id, gone), batch_id, now)
             if "serving" in self.outputs:
-                self.serving.write(self._versioned(layers.serving_orders(wide, now), batch_id, gone), batch_id, now)
+                served = layers.serving_orders(wide, now)
+                self.serving.write(self._versioned(served, batch_id, gone), batch_id, now)
+                if self.serving_sink is not None:
+                    stored = self.serving.batch_rows(batch_id)
+                    self.serving_sink(stored.where(~F.col("_deleted")).select(*S.SERVING_COLUMNS),
+                                      stored.where(F.col("_deleted")).select(S.ORDER_KEY), batch_id)
         finally:
             wide.unpersist()
 

@@ -46,3 +46,21 @@ def test_upsert_delete_and_partitioned_scan(spark):
     assert scan.rdd.getNumPartitions() == 3
     got = sorted((r[0], r[1]) for r in scan.collect())
     assert got == [(2, "COMPLETED"), (3, None), (500, "SHIPPED")]
+
+
+def test_streamed_serving_table_reaches_the_database(spark, small_dir, scratch):
+    from strata import schemas as S
+    from strata.plans import stream_jobs
+    url = f"jdbc:derby:memory:serving{uuid.uuid4().hex[:8]};create=true"
+    cols = ", ".join(
+        f"{f.name} {'BIGINT' if f.dataType.simpleString() == 'bigint' else 'INTEGER' if f.dataType.simpleString() == 'int' else 'DECIMAL(10,2)' if f.dataType.simpleString().startswith('decimal') else 'TIMESTAMP' if 'timestamp' in f.dataType.simpleString() else 'VARCHAR(2000)'}"
+        + (" PRIMARY KEY" if f.name == "order_id" else "") for f in S.SERVING.fields)
+    jdbc._execute(spark, url, DRIVER, [f"CREATE TABLE serving ({cols})"])
+    sink = jdbc.serving_sink(url, "serving", S.SERVING_COLUMNS, properties=DRIVER)
+    m = stream_jobs.run_stream(spark, small_dir, f"{scratch}/state", {"serving"}, order_glob="order_cdc.parquet",
+                               user_glob="user_cdc.parquet", serving_sink=sink)
+    db = spark.read.jdbc(url, "SERVING", properties=DRIVER)
+    key = ["order_id", "user_id", "username", "city", "total_amount", "order_status"]
+    got = sorted(tuple(r) for r in db.select([c.upper() for c in key]).collect())
+    want = sorted(tuple(r) for r in m.serving.current().select(*key).collect())
+    assert got == want and len(got) > 0
