@@ -68,8 +68,11 @@ class WarehouseMaintainer:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, outputs=ALL_OUTPUTS, today=None,
-                 serving_sink=None):
+                 serving_sink=None, snapshot_every: int = 20):
         self.spark = spark
+        # Every ``snapshot_every`` batches the state tables get a snapshot, so reads
+        # start from it instead of rescanning the whole history.
+        self.snapshot_every = snapshot_every
         # Optional external copy of the serving table, e.g. strata.sources.jdbc.serving_sink.
         self.serving_sink = serving_sink
         # The business date that account ages count up to; the batch clock when not given.
@@ -127,6 +130,22 @@ class WarehouseMaintainer:
             self._detail(oc, batch_id, now)
         if self.outputs & {"wide", "serving", "dws", "ads", "lake"}:
             self._derived(oc, uc, batch_id, now)
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            # Through the previous batch only: a replay of this batch must still see
+            # the state before it.
+            for table in self.state_tables():
+                table.snapshot(batch_id - 1)
+
+    def state_tables(self) -> list[VersionedTable]:
+        """The tables this maintainer writes."""
+        tables = [self.order_log, self.user_log]
+        for name, table in (("dwd", self.dwd), ("wide", self.wide), ("serving", self.serving),
+                            ("dws", self.dws), ("ads", self.ads)):
+            if name in self.outputs:
+                tables.append(table)
+        if "lake" in self.outputs:
+            tables += [self.lake_orders, self.lake_users]
+        return tables
 
     def _detail(self, oc: DataFrame, batch_id: int, now: str) -> None:
         """Each change's detail row, versioned by ``_seq``; a delete or invalid version is a tombstone."""
