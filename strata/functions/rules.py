@@ -176,9 +176,14 @@ def days_ago(as_of, days: int) -> Column:
     return F.date_format(F.date_sub(F.to_date(ts_literal(as_of)), days), "yyyy-MM-dd")
 
 
+def format_time(col: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text of a timestamp in a datetime pattern, e.g. 'yyyy-MM-dd HH:mm:ss' or 'HH:mm:ss'."""
+    return F.date_format(_c(col), pattern)
+
+
 def clock_time(col: ColumnOrName) -> Column:
     """'HH:mm:ss' text of a timestamp."""
-    return F.date_format(_c(col), "HH:mm:ss")
+    return format_time(col, "HH:mm:ss")
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -178,7 +178,7 @@ def today_orders_report(orders: DataFrame, users: DataFrame, as_of) -> DataFrame
         "city_level", "product_category_code", "order_count",
         F.col("_sum").cast("decimal(20,2)").alias("revenue"),
         rules.round_mean(F.col("_sum"), F.col("_n"), 6, 14).alias("avg_order_value"),
-    ).orderBy(F.col("revenue").desc(), "city_level", "product_category_code")
+    ).transform(lambda df: sorted_report(df, [F.col("revenue").desc()], ["city_level", "product_category_code"]))
 
 
 def growth_report(ads_view: DataFrame, as_of, days: int = 7) -> DataFrame:
@@ -190,7 +190,8 @@ def growth_report(ads_view: DataFrame, as_of, days: int = 7) -> DataFrame:
     return recent.select(
         "metric_date", "city_level", "total_revenue", "growth_rate",
         rules.growth_level("growth_rate").alias("growth_level"),
-    ).orderBy(F.col("metric_date").desc(), F.col("total_revenue").desc(), "city_level")
+    ).transform(lambda df: sorted_report(df, [F.col("metric_date").desc(), F.col("total_revenue").desc()],
+                                         ["city_level"]))
 
 
 def user_profile_report(users: DataFrame, orders: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -209,7 +210,7 @@ def user_profile_report(users: DataFrame, orders: DataFrame, as_of, days: int =
         "city_level", "phone_carrier", "user_count", "total_orders",
         F.col("_sum").cast("decimal(20,2)").alias("total_spend"),
         rules.round_mean(F.col("_sum"), F.col("_n"), 6, 14).alias("avg_order_value"),
-    ).orderBy(F.col("total_spend").desc(), "city_level", "phone_carrier")
+    ).transform(lambda df: sorted_report(df, [F.col("total_spend").desc()], ["city_level", "phone_carrier"]))
 
 
 def daily_revenue(orders: DataFrame, date: str) -> DataFrame:
@@ -246,6 +247,12 @@ def daily_level_revenue(orders: DataFrame, users: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("order_count")))
 
 
+def sorted_report(rows: DataFrame, keys: list, tie_break: list[str]) -> DataFrame:
+    """Rows in report order: ``keys`` (columns, ascending or descending), then the group
+    columns in ``tie_break`` so equal keys always come out in the same order."""
+    return rows.orderBy(*keys, *tie_break)
+
+
 def latest_processed(serving: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most recently processed rows, NULL times first, with their position.
 
