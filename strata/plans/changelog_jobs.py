@@ -55,6 +55,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _seq DESC) AS
 WHERE _rn = 1
 """
 
+RETAINED_USER_LOG_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM user_cdc)
+SELECT {_USER_COLS}, _op, _seq, _ts FROM d WHERE _ts >= TIMESTAMP '2025-03-31 23:59:59'
+UNION ALL
+SELECT {_USER_COLS}, _op, _seq, _ts
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY _seq DESC) AS _rn
+      FROM d WHERE _ts < TIMESTAMP '2025-03-31 23:59:59')
+WHERE _rn = 1
+"""
+
 ORDERS_AS_OF_SQL = f"""
 SELECT {_ORDER_COLS}, _seq, _ts
 FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _seq DESC) AS _rn
@@ -67,6 +77,18 @@ SELECT DISTINCT {_ORDER_COLS}, _op, _seq, _ts FROM order_cdc
 WHERE _ts >= TIMESTAMP '2025-04-10 00:00:00' AND _ts < TIMESTAMP '2025-04-11 00:00:00'
 """
 
+USERS_AS_OF_SQL = f"""
+SELECT {_USER_COLS}, _seq, _ts
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY _seq DESC) AS _rn
+      FROM user_cdc WHERE _ts <= TIMESTAMP '2025-04-01 00:00:00')
+WHERE _rn = 1 AND _op <> 'd'
+"""
+
+USER_CHANGES_BETWEEN_SQL = f"""
+SELECT DISTINCT {_USER_COLS}, _op, _seq, _ts FROM user_cdc
+WHERE _ts >= TIMESTAMP '2025-04-10 00:00:00' AND _ts < TIMESTAMP '2025-04-11 00:00:00'
+"""
+
 TOUCHED_UPDATED_AT_SQL = """
 SELECT DISTINCT order_id, _seq, _op, CASE WHEN _op = 'u' THEN _ts ELSE updated_at END AS updated_at
 FROM order_cdc
@@ -146,6 +168,16 @@ def order_changes_between(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      CHANGES_FROM, CHANGES_UNTIL)
 
 
+def users_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users table as it stood at a past moment, e.g. to join orders with the user of that time."""
+    return changelog.table_as_of(user_changes(spark, tables_dir), S.USER_KEY, AS_OF_MOMENT)
+
+
+def user_changes_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct user change committed in a one-day range: an incremental read of users."""
+    return changelog.changes_between(user_changes(spark, tables_dir), S.USER_KEY, CHANGES_FROM, CHANGES_UNTIL)
+
+
 def touch_updated_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``updated_at`` of each distinct change as the source's update trigger stamps it."""
     changes = changelog.distinct_changes(order_changes(spark, tables_dir), S.ORDER_KEY)

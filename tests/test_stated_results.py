@@ -17,8 +17,11 @@ CASES = [
     (cj.merge_order_changes, cj.MERGED_ORDERS_SQL),
     (cj.compact_order_log, cj.COMPACTED_ORDER_LOG_SQL),
     (cj.retain_order_log, cj.RETAINED_ORDER_LOG_SQL),
+    (cj.retain_user_log, cj.RETAINED_USER_LOG_SQL),
     (cj.orders_as_of, cj.ORDERS_AS_OF_SQL),
     (cj.order_changes_between, cj.ORDER_CHANGES_BETWEEN_SQL),
+    (cj.users_as_of, cj.USERS_AS_OF_SQL),
+    (cj.user_changes_between, cj.USER_CHANGES_BETWEEN_SQL),
     (cj.touch_updated_at, cj.TOUCHED_UPDATED_AT_SQL),
     (cj.valid_order_changes, cj.VALID_ORDER_CHANGES_SQL),
     (cj.user_constraint_violations, cj.USER_VIOLATIONS_SQL),
