@@ -151,6 +151,30 @@ def amount_rank(rows: DataFrame, group_cols: list[str], name: str,
     return rows.join(ranks, cond, "left").drop(*["_k_" + k for k in keys])
 
 
+def amount_ranks(rows: DataFrame, ranks: dict[str, list[str]], amount: str = "total_amount") -> DataFrame:
+    """Several amount ranks at once, each within its own groups (as :func:`amount_rank`).
+
+    Rows are counted once per distinct value of all group columns and the
+    amount; each rank's counts are rolled up from those, ranked, and all ranks
+    reach the rows through a single join.
+    """
+    finest = list(dict.fromkeys(c for cols in ranks.values() for c in cols)) + [amount]
+    counts = rows.groupBy(*finest).agg(F.count(F.lit(1)).alias("_n"))
+    table = counts
+    for name, group_cols in ranks.items():
+        keys = group_cols + [amount]
+        rolled = counts.groupBy(*keys).agg(F.sum("_n").alias("_n"))
+        above = (Window.partitionBy(*group_cols).orderBy(F.col(amount).desc())
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        ranked = rolled.select(*[F.col(k).alias("_k_" + k) for k in keys],
+                               (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
+        table = table.join(ranked, [table[k].eqNullSafe(ranked["_k_" + k]) for k in keys], "left") \
+            .drop(*["_k_" + k for k in keys])
+    table = table.select(*[F.col(k).alias("_k_" + k) for k in finest], *ranks)
+    cond = [rows[k].eqNullSafe(table["_k_" + k]) for k in finest]
+    return rows.join(table, cond, "left").drop(*["_k_" + k for k in finest])
+
+
 def daily_order_rank(orders: DataFrame) -> DataFrame:
     """Rank each day's orders by amount, largest first (``daily_order_rank``)."""
     return amount_rank(orders, ["order_date"], "daily_order_rank")
@@ -172,7 +196,8 @@ def unified_orders(orders: DataFrame, as_of=None) -> DataFrame:
         rules.date_string("order_time").alias("order_date"),
         rules.order_hour("order_time").alias("order_hour"),
         rules.is_weekend("order_time").alias("is_weekend"))
-    ranked = category_order_rank(daily_order_rank(coded))
+    ranked = amount_ranks(coded, {"daily_order_rank": ["order_date"],
+                                  "category_order_rank": ["product_category", "order_date"]})
     return ranked.select(
         *S.ORDER_COLUMNS, "product_category_code", "order_status_code", "order_date",
         "order_hour", "is_weekend", "daily_order_rank", "category_order_rank",

@@ -29,3 +29,15 @@ def test_ties_share_rank_and_leave_gap(spark):
                                "order_id long, order_date string, total_amount decimal(10,2)")
     got = sorted((r["order_id"], r["daily_order_rank"]) for r in layers.daily_order_rank(df).collect())
     assert got == [(1, 1), (2, 1), (3, 3)]
+
+
+def test_combined_ranks_equal_separate_ranks(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["d1", "d2", None]), rnd.choice(["a", "b", None]), Decimal(rnd.choice([1, 2, 2, 7])))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "order_id long, order_date string, product_category string, total_amount decimal(10,2)")
+    both = layers.amount_ranks(df, {"daily_order_rank": ["order_date"],
+                                    "category_order_rank": ["product_category", "order_date"]})
+    separate = layers.category_order_rank(layers.daily_order_rank(df))
+    key = lambda d: sorted(tuple(r) for r in d.select("order_id", "daily_order_rank", "category_order_rank").collect())
+    assert key(both) == key(separate)
