@@ -20,9 +20,13 @@ from strata.functions import rules
 
 
 def distinct_changes(changes: DataFrame, keys: list[str] | str, seq: str = "_seq") -> DataFrame:
-    """One row per change (key, ``_seq``); repeated deliveries are identical and count once."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return changes.dropDuplicates(keys + [seq])
+    """One row per change (key, ``_seq``): repeated deliveries are identical rows and count once.
+
+    Identical rows are dropped with ``distinct``, a hash aggregation on the
+    whole row that removes copies on each task before the shuffle.  The
+    change logs guarantee that rows equal in key and ``_seq`` are copies.
+    """
+    return changes.distinct()
 
 
 def latest_by_key(changes: DataFrame, keys: list[str] | str, seq: str = "_seq") -> DataFrame:

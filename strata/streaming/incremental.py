@@ -25,6 +25,7 @@ executor's retried task) recomputes the same result.
 from __future__ import annotations
 
 import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ from strata.sources.tables import write_parquet
 from strata.streaming import sources as stream_sources
 
 ALL_OUTPUTS = frozenset({"dwd", "wide", "serving", "dws", "ads", "lake"})
+# A fixed clock for deriving table schemas from the operators.
+_EPOCH = "2000-01-01 00:00:00"
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -78,24 +81,66 @@ class WarehouseMaintainer:
         # The business date that account ages count up to; the batch clock when not given.
         self.today = today
         self.outputs = set(outputs) | ({"dws"} if "ads" in outputs else set())
-        empty_orders = spark.createDataFrame([], S.ORDER_CHANGES)
-        empty_users = spark.createDataFrame([], S.USER_CHANGES)
-        now = rules.ts_literal("2000-01-01 00:00:00")
-
-        def table(name, keys, frame):
-            return VersionedTable(spark, f"{state_dir}/{name}", keys, _nullable(frame.schema))
-
-        self.order_log = table("order_log", [S.ORDER_KEY], empty_orders)
-        self.user_log = table("user_log", [S.USER_KEY], empty_users)
-        self.dwd = table("dwd_orders", [S.ORDER_KEY], layers.dwd_order_columns(empty_orders, now))
-        wide = layers.orders_wide(empty_orders, empty_users, now)
-        self.wide = table("wide_orders", [S.ORDER_KEY], wide)
-        self.serving = table("serving", [S.ORDER_KEY], layers.serving_orders(wide, now))
-        dws = metrics.dws_order_summary(empty_orders, empty_users, now)
-        self.dws = table("dws_order_summary", metrics.DWS_KEYS, dws)
-        self.ads = table("ads_business_metrics", metrics.ADS_KEYS, metrics.ads_business_metrics(dws, now))
-        self.lake_orders = table("lake_orders", [S.ORDER_KEY], layers.unified_orders(empty_orders, now))
-        self.lake_users = table("lake_users", [S.USER_KEY], layers.unified_users(empty_users, now))
+        self.state_dir = state_dir
+
+    # -- state tables, each built on first use ------------------------------------
+    # Their schemas come from the operators themselves, applied to empty frames.
+
+    def _table(self, name: str, keys: list[str], schema: T.StructType) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.state_dir}/{name}", keys, _nullable(schema))
+
+    @cached_property
+    def _empty_orders(self) -> DataFrame:
+        return self.spark.createDataFrame([], S.ORDER_CHANGES)
+
+    @cached_property
+    def _empty_users(self) -> DataFrame:
+        return self.spark.createDataFrame([], S.USER_CHANGES)
+
+    @cached_property
+    def _empty_wide(self) -> DataFrame:
+        return layers.orders_wide(self._empty_orders, self._empty_users, _EPOCH)
+
+    @cached_property
+    def _empty_dws(self) -> DataFrame:
+        return metrics.dws_order_summary(self._empty_orders, self._empty_users, _EPOCH)
+
+    @cached_property
+    def order_log(self) -> VersionedTable:
+        return self._table("order_log", [S.ORDER_KEY], S.ORDER_CHANGES)
+
+    @cached_property
+    def user_log(self) -> VersionedTable:
+        return self._table("user_log", [S.USER_KEY], S.USER_CHANGES)
+
+    @cached_property
+    def dwd(self) -> VersionedTable:
+        return self._table("dwd_orders", [S.ORDER_KEY], layers.dwd_order_columns(self._empty_orders, _EPOCH).schema)
+
+    @cached_property
+    def wide(self) -> VersionedTable:
+        return self._table("wide_orders", [S.ORDER_KEY], self._empty_wide.schema)
+
+    @cached_property
+    def serving(self) -> VersionedTable:
+        return self._table("serving", [S.ORDER_KEY], layers.serving_orders(self._empty_wide, _EPOCH).schema)
+
+    @cached_property
+    def dws(self) -> VersionedTable:
+        return self._table("dws_order_summary", metrics.DWS_KEYS, self._empty_dws.schema)
+
+    @cached_property
+    def ads(self) -> VersionedTable:
+        return self._table("ads_business_metrics", metrics.ADS_KEYS,
+                           metrics.ads_business_metrics(self._empty_dws, _EPOCH).schema)
+
+    @cached_property
+    def lake_orders(self) -> VersionedTable:
+        return self._table("lake_orders", [S.ORDER_KEY], layers.unified_orders(self._empty_orders, _EPOCH).schema)
+
+    @cached_property
+    def lake_users(self) -> VersionedTable:
+        return self._table("lake_users", [S.USER_KEY], layers.unified_users(self._empty_users, _EPOCH).schema)
 
     # -- entry points for foreachBatch ----------------------------------------
 
