@@ -153,8 +153,12 @@ def phone_carrier(col: ColumnOrName) -> Column:
 # --- time ------------------------------------------------------------------
 
 def date_string(col: ColumnOrName) -> Column:
-    """'yyyy-MM-dd' text of a timestamp; dates are compared as text downstream."""
-    return F.date_format(_c(col), "yyyy-MM-dd")
+    """'yyyy-MM-dd' text of a zoneless timestamp; dates are compared as text downstream.
+
+    Built from the value's own date, so no session time zone (and no
+    daylight-saving gap) can shift it.
+    """
+    return F.to_date(_c(col)).cast("string")
 
 
 def order_hour(col: ColumnOrName) -> Column:
@@ -173,12 +177,24 @@ def days_since(col: ColumnOrName, as_of) -> Column:
 
 def days_ago(as_of, days: int) -> Column:
     """The date ``days`` before ``as_of``, as 'yyyy-MM-dd' text."""
-    return F.date_format(F.date_sub(F.to_date(ts_literal(as_of)), days), "yyyy-MM-dd")
+    return F.date_sub(F.to_date(ts_literal(as_of)), days).cast("string")
+
+
+# Text positions of the fields in a zoneless timestamp's 'yyyy-MM-dd HH:mm:ss[.ffffff]' form.
+_TEXT_SPANS = {"yyyy-MM-dd HH:mm:ss": (1, 19), "HH:mm:ss": (12, 8), "yyyy-MM-dd": (1, 10)}
 
 
 def format_time(col: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text of a timestamp in a datetime pattern, e.g. 'yyyy-MM-dd HH:mm:ss' or 'HH:mm:ss'."""
-    return F.date_format(_c(col), pattern)
+    """Text of a zoneless timestamp in a datetime pattern, e.g. 'yyyy-MM-dd HH:mm:ss' or 'HH:mm:ss'.
+
+    The common patterns are cut from the value's own text, so no session time
+    zone can shift them; other patterns go through ``date_format``.
+    """
+    col = _c(col)
+    if pattern in _TEXT_SPANS:
+        start, length = _TEXT_SPANS[pattern]
+        return F.substring(col.cast("timestamp_ntz").cast("string"), start, length)
+    return F.date_format(col, pattern)
 
 
 def clock_time(col: ColumnOrName) -> Column:

@@ -82,6 +82,18 @@ def test_time_parts(spark):
     assert one(spark, rules.order_hour, saturday, "timestamp_ntz") == 23
 
 
+def test_time_text_ignores_the_session_time_zone(spark):
+    # 02:30 on this date does not exist in New York (clocks jump to 03:00).
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30, 15, 250000),)], "t timestamp_ntz")
+        row = df.select(rules.date_string("t"), rules.clock_time("t"), rules.order_hour("t"),
+                        rules.format_time("t")).first()
+        assert tuple(row) == ("2025-03-09", "02:30:15", 2, "2025-03-09 02:30:15")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_calendar_days_and_days_ago(spark):
     late = spark.createDataFrame([(dt.datetime(2025, 4, 29, 23, 0),)], "t timestamp_ntz")
     assert late.select(rules.days_since("t", "2025-04-30 01:00:00")).first()[0] == 1
