@@ -35,7 +35,9 @@ def from_change_events(events: DataFrame, row: T.StructType, value: str = "value
     parsed = events.select(F.from_json(F.col(value), envelope_schema(row),
                                        {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSS]"}).alias("e"))
     image = F.when(F.col("e.op") == "d", F.col("e.before")).otherwise(F.col("e.after"))
-    commit = F.timestamp_millis(F.col("e.ts_ms")).cast("timestamp_ntz")
+    # Zoneless arithmetic from the epoch: no session time zone shifts the UTC commit time.
+    commit = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(F.col("e.ts_ms") / 1000).cast("decimal(18,3)"))
     return parsed.select(*[image[f.name].alias(f.name) for f in row.fields],
                          F.col("e.op").alias("_op"), F.col("e.source.lsn").alias("_seq"), commit.alias("_ts"))
 
