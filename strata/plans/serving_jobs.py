@@ -178,9 +178,11 @@ def serving_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     invalid) are removed; orders the log never mentions stay as they are.
     The merged table is written to a new folder, with retries.
     """
-    rows = layers.serving_orders(orders_wide_frame(spark, tables_dir), AS_OF)
-    seen = order_changes(spark, tables_dir).select("order_id").distinct()
-    merged = merge_serving(_serving(spark, tables_dir), rows, removed_keys=seen)
+    # One last-change-per-key pass gives both the current orders and every key the log names.
+    latest = changelog.latest_by_key(order_changes(spark, tables_dir), S.ORDER_KEY)
+    wide = layers.orders_wide(changelog.apply_deletes(latest), current_users(spark, tables_dir), AS_OF)
+    rows = layers.serving_orders(wide, AS_OF)
+    merged = merge_serving(_serving(spark, tables_dir), rows, removed_keys=latest.select(S.ORDER_KEY))
     return materialize(spark, merged, "serving_upserted")
 
 
