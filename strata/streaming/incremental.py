@@ -71,8 +71,10 @@ class WarehouseMaintainer:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, outputs=ALL_OUTPUTS, today=None,
-                 serving_sink=None, snapshot_every: int = 20):
+                 serving_sink=None, snapshot_every: int = 20, audit: bool = False):
         self.spark = spark
+        # With ``audit``, every batch also records its size and commit-to-processing lag.
+        self.audit = audit
         # Every ``snapshot_every`` batches the state tables get a snapshot, so reads
         # start from it instead of rescanning the whole history.
         self.snapshot_every = snapshot_every
@@ -175,12 +177,48 @@ class WarehouseMaintainer:
             self._detail(oc, batch_id, now)
         if self.outputs & {"wide", "serving", "dws", "ads", "lake"}:
             self._derived(oc, uc, batch_id, now)
+        if self.audit:
+            self._audit(oc, uc, batch_id, now)
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             # Through the previous batch only: a replay of this batch must still see
             # the state before it.
             for table in self.state_tables():
                 table.snapshot(batch_id - 1)
 
+    @cached_property
+    def audit_table(self) -> VersionedTable:
+        schema = T.StructType([
+            T.StructField("micro_batch_id", T.LongType()), T.StructField("order_changes", T.LongType()),
+            T.StructField("user_changes", T.LongType()), T.StructField("rows_rewritten", T.LongType()),
+            T.StructField("first_commit", T.TimestampNTZType()), T.StructField("last_commit", T.TimestampNTZType()),
+            T.StructField("batch_time", T.TimestampNTZType()),
+            T.StructField("max_lag_seconds", T.DecimalType(18, 2)),
+            T.StructField("min_lag_seconds", T.DecimalType(18, 2))])
+        return VersionedTable(self.spark, f"{self.state_dir}/batch_audit", ["micro_batch_id"], schema)
+
+    def _audit(self, oc: DataFrame, uc: DataFrame, batch_id: int, now: str) -> None:
+        """One row per batch: changes applied, rows rewritten in the main output, commit lag."""
+        main = next((t for n, t in (("serving", "serving"), ("wide", "wide"), ("dwd", "dwd"), ("dws", "dws"),
+                                    ("lake", "lake_orders")) if n in self.outputs), None)
+        changes = (oc.select(F.lit(1).alias("_order"), "_ts")
+                   .unionByName(uc.select(F.lit(0).alias("_order"), "_ts")))
+        if main:
+            rewritten = getattr(self, main).batch_rows(batch_id).select(F.count(F.lit(1))).scalar()
+        else:
+            rewritten = F.lit(0)
+        batch_time = rules.ts_literal(now)
+        row = (changes.agg(F.sum("_order").alias("order_changes"), F.count(F.lit(1)).alias("_all"),
+                           F.min("_ts").alias("first_commit"), F.max("_ts").alias("last_commit"))
+               .select(F.lit(batch_id).cast("long").alias("micro_batch_id"),
+                       F.coalesce("order_changes", F.lit(0)).cast("long").alias("order_changes"),
+                       (F.col("_all") - F.coalesce("order_changes", F.lit(0))).cast("long").alias("user_changes"),
+                       rewritten.cast("long").alias("rows_rewritten"), "first_commit", "last_commit",
+                       batch_time.alias("batch_time"),
+                       rules.seconds_between("first_commit", batch_time).alias("max_lag_seconds"),
+                       rules.seconds_between("last_commit", batch_time).alias("min_lag_seconds")))
+        self.audit_table.write(row.withColumn("_version", F.lit(batch_id).cast("long"))
+                               .withColumn("_deleted", F.lit(False)), batch_id, now)
+
     def state_tables(self) -> list[VersionedTable]:
         """The tables this maintainer writes."""
         tables = [self.order_log, self.user_log]
