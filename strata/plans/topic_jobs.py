@@ -207,8 +207,15 @@ def topic_orders_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_orders_dwd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detail-layer orders cleaned from the raw orders topic, written as the DWD orders log."""
-    dwd = layers.dwd_orders(topic_orders_current(spark, tables_dir), AS_OF)
+    """Detail-layer orders cleaned from the raw orders topic, written as the DWD orders log.
+
+    Malformed order records are set aside in a quarantine folder beside it;
+    the cleaning continues past them.
+    """
+    messages = _messages(spark, tables_dir)
+    malformed = topics.quarantine(messages.where(F.col("topic") == S.TOPIC_ORDERS))
+    materialize(spark, malformed, "topic_dwd_orders_quarantine")
+    dwd = layers.dwd_orders(topics.latest_records(messages, S.TOPIC_ORDERS).select(*S.ORDER_COLUMNS), AS_OF)
     return materialize(spark, dwd, "topic_dwd_orders")
 
 
