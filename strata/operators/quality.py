@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _checks(not_null: list[str], limits: dict[str, int]) -> list:
+def _rule_checks(not_null: list[str], limits: dict[str, int]) -> list:
     """(condition, rule name, offending value) per rule; a NULL breaks only its null rule."""
     checks = []
     for col in not_null:
@@ -27,7 +27,7 @@ def _checks(not_null: list[str], limits: dict[str, int]) -> list:
 def violations(rows: DataFrame, id_cols: list[str], not_null: list[str], limits: dict[str, int],
                with_value: bool = False, rule_order: list[str] | None = None) -> DataFrame:
     """One row per (row, broken rule): ``id_cols``, ``rule`` and optionally ``value``."""
-    checks = _checks(not_null, limits)
+    checks = _rule_checks(not_null, limits)
     if rule_order:
         checks.sort(key=lambda c: rule_order.index(c[1]))
     fields = [F.when(cond, F.struct(F.lit(name).alias("rule"), value.alias("value")))
