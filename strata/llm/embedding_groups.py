@@ -73,9 +73,10 @@ def _placed(directions: int, tables: int):
 
 def _linked(directions: int, tables: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        received = list(batches)
+        if not received:
             return
+        table = pa.Table.from_batches(received)
         keys = np.stack([table.column(n).to_numpy().astype(np.int64) for n in ("turn", "cell", "width", "low", "high")])
         order = np.lexsort(keys)
         cuts = np.flatnonzero((np.diff(keys[:, order], axis=1) != 0).any(axis=0)) + 1
