@@ -46,7 +46,9 @@ def with_parsed(df: DataFrame, value: str, names: list[str], keep: list) -> Data
     parsed = F.from_json(F.col(value), schema,
                          {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
                           "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
-    return df.select(*keep, parsed.alias(PARSED), F.json_object_keys(F.col(value)).alias(KEYS),
+    # The parser stops after the first object; as an array's content, text after it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(value), F.lit("]"))) == 1
+    return df.select(*keep, parsed.alias(PARSED), F.when(alone, F.json_object_keys(F.col(value))).alias(KEYS),
                      F.col(value).isNull().alias("_tombstone"))
 
 

@@ -40,13 +40,14 @@ def build_session(app_name: str = "strata", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables this library writes.
 
-    It is the cluster's ``spark.checkpoint.dir``; when a session has none, the
-    warehouse directory is used, which on a cluster is shared storage as well.
+    It is the cluster's ``spark.checkpoint.dir``. A local session without one uses
+    its warehouse directory; on a cluster that default lies on one machine's disk,
+    so a session without the setting is refused.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_strata"
     return root.rstrip("/")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import types as T
 
@@ -63,3 +64,38 @@ def test_writers_never_overwrite_a_callers_folder(spark, scratch):
     with pytest.raises(AnalysisException):
         write_parquet(spark.range(5), target)
     assert spark.read.parquet(target).count() == 3
+
+
+def _table_with_two_batches(spark, path):
+    columns = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    table = VersionedTable(spark, path, ["id"], columns)
+    for batch, rows in enumerate([[(1, "a", 0, False), (2, "b", 0, False)], [(2, "c", 1, False), (3, "d", 1, False)]]):
+        table.write(spark.createDataFrame(rows, "id long, name string, _version long, _deleted boolean"), batch, "2025-04-01 00:00:00")
+    return table
+
+
+def _names(table):
+    return sorted(tuple(r) for r in table.current().collect())
+
+
+def test_replayed_snapshot_keeps_every_row(spark, tmp_path):
+    path = f"{tmp_path}/replayed"
+    table = _table_with_two_batches(spark, path)
+    expected = _names(table)
+    table.snapshot(1)
+    restarted = VersionedTable(spark, path, ["id"], table.columns)
+    restarted.snapshot(1)
+    assert _names(restarted) == _names(table) == expected == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_half_written_snapshot_is_ignored(spark, tmp_path):
+    path = f"{tmp_path}/partial"
+    table = _table_with_two_batches(spark, path)
+    expected = _names(table)
+    table.snapshot(1)
+    (folder,) = os.listdir(table.snapshot_path)
+    os.rename(f"{table.snapshot_path}/{folder}/_SUCCESS", f"{table.snapshot_path}/{folder}/_interrupted")
+    restarted = VersionedTable(spark, path, ["id"], table.columns)
+    assert restarted.latest_snapshot() is None and _names(restarted) == expected
+    restarted.snapshot(1)
+    assert restarted.latest_snapshot() == 1 and _names(restarted) == expected

@@ -27,6 +27,10 @@ RECORDS = [
     (2, 0, '{"order_id":15}', "[1, 2]"),  # not an object
     (2, 1, '{"order_id":16}', GOOD.replace('"user_id":3', '"user_id":null')),  # explicit null
     (2, 2, '{"order_id":17}', GOOD.replace('{"order_id":7', "{'order_id':17")),  # single quotes
+    (2, 3, '{"order_id":18}', GOOD + " xyz"),  # text after the object
+    (2, 4, '{"order_id":19}', GOOD + GOOD),
+    (2, 5, '{"order_id":20}', GOOD + "}"),
+    (2, 6, '{"order_id":21}', GOOD + "," + GOOD),
 ]
 
 
@@ -37,7 +41,7 @@ def messages(spark):
 
 def test_quarantine_lists_exactly_the_malformed_records(spark):
     got = sorted((r["topic_partition"], r["topic_offset"]) for r in topics.quarantine(messages(spark)).collect())
-    assert got == [(0, 2), (0, 3), (1, 3), (1, 4), (2, 0), (2, 2)]
+    assert got == [(0, 2), (0, 3), (1, 3), (1, 4), (2, 0), (2, 2), (2, 3), (2, 4), (2, 5), (2, 6)]
 
 
 def test_decoding_types_and_flags(spark):
