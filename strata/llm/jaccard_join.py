@@ -8,8 +8,9 @@ three quarters of their union. The join is exact and runs in four steps:
    cannot link with any other and leaves the search.
 2. *Keys.* The rest are ordered from rare to common. Linked sets must share one of
    their first few n-grams (the prefix-filter rule), which become tree roots.
-3. *First links.* Each set is compared with the smallest set under its roots;
-   that joins groups of copies, however large, with about one comparison a set.
+3. *First links.* Each set is compared with the smallest set under its roots, then
+   with one more; that joins groups of copies, however large, with a few comparisons
+   a set.
 4. *Signature trees.* Under a root, sets that are not yet connected form nodes
    holding OR-combined n-gram bitmaps and size ranges. Pairs of nodes, then of
    their members, are followed only while their largest possible overlap
@@ -35,9 +36,11 @@ from strata.llm.text_arrays import distinct_per_document, find_words, mix, ngram
 NGRAM_WORDS = 5
 #: Share of all n-gram hashes that every set sends to the search for shared ones.
 #: It exceeds the quarter that a prefix needs, so common n-grams can be put last.
-SENT_SHARE = 0.35
+SENT_SHARE = 0.3
 #: 64-bit words of a signature bitmap.
-SIGNATURE_WORDS = 8
+SIGNATURE_WORDS = 32
+#: Bits of the filter that tells tasks which documents' sets the comparison needs.
+FILTER_BITS = 2**27
 _BITS = [f"bits{i}" for i in range(SIGNATURE_WORDS)]
 _SENT_BELOW = int(SENT_SHARE * 2**32)
 
@@ -114,18 +117,36 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(v[at:at + (1 << 17)].view(np.int64)), pa.array(o[at:at + (1 << 17)])], ["ngram", "set_id"])
 
 
-def _set_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch.column("text")):
-            sets = _Sets(part)
-            values = pa.ListArray.from_arrays(pa.array(sets.bounds, pa.int32()), pa.array(sets.values.view(np.int64)))
-            bits = np.zeros((len(sets.sizes), SIGNATURE_WORDS), np.uint64)
-            spot = mix(sets.values) >> np.uint64(32)
-            np.bitwise_or.at(bits, (np.repeat(np.arange(len(sets.sizes)), sets.sizes), (spot >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS)),
-                             np.uint64(1) << (spot & np.uint64(63)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sets.ids), pa.array(sets.sizes), values, *(pa.array(bits[:, i].view(np.int64)) for i in range(SIGNATURE_WORDS))],
-                ["set_id", "size", "ngrams", *_BITS])
+def _set_contents(wanted):
+    """Contents of the documents whose place in the filter is marked; a few others pass by chance and are never joined."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for part in text_slices(batch.column("text")):
+                sets = _Sets(part)
+                spot = (sets.ids ^ ids[part.first:part.last]) & (FILTER_BITS - 1)
+                chosen = (wanted.value[spot >> 6] >> (spot & 63)) & 1 > 0
+                members = np.repeat(chosen, sets.sizes)
+                values, sizes = sets.values[members], sets.sizes[chosen]
+                bits = np.zeros((len(sizes), SIGNATURE_WORDS), np.uint64)
+                bit = mix(values) >> np.uint64(32)
+                np.bitwise_or.at(bits, (np.repeat(np.arange(len(sizes)), sizes), (bit >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS)),
+                                 np.uint64(1) << (bit & np.uint64(63)))
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(sets.ids[chosen]), pa.array(sizes), lists, *(pa.array(bits[:, i].view(np.int64)) for i in range(SIGNATURE_WORDS))],
+                    ["set_id", "size", "ngrams", *_BITS])
+    return run
+
+
+def _filter_of(owners: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the places of ``owners(set_id, doc_id)``."""
+    spot = F.col("set_id").bitwiseXOR(F.col("doc_id")).bitwiseAND(FILTER_BITS - 1)
+    rows = (owners.select(F.shiftright(spot, 6).alias("word"), F.expr("shiftleft(1L, cast((set_id ^ doc_id) & 63 as int))").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
+    return bitmap
 
 
 def jaccard_components(documents: DataFrame) -> DataFrame:
@@ -144,9 +165,10 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     roots, contents = _roots_and_contents(texts.where("doc_id is not null"), distinct)
     links = _first_links(roots, contents)
     groups = connected_components(links)
-    more = stored(_tree_links(roots, contents, groups), "tree_links")
-    if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    for search in (_second_links, _tree_links):
+        more = stored(search(_open_leaves(roots, groups), contents), "links")
+        if not more.isEmpty():
+            groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     member = distinct.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
@@ -173,16 +195,34 @@ def _roots_and_contents(texts: DataFrame, distinct: DataFrame) -> tuple[DataFram
                .agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), F.shiftrightunsigned("ngram", 1).alias("high"), "ngram", "sets"))).alias("ngrams")))
     roots = ordered.select("set_id", F.explode(F.slice("ngrams", 1, F.col("take").cast("int"))).alias("r")).where("r.sets > 1")
 
-    owners = found.select("doc_id").distinct()
-    contents = (texts.join(owners, "doc_id", "left_semi").select("text")
-                .mapInArrow(_set_contents, "set_id long, size long, ngrams array<long>, " + ", ".join(f"{b} long" for b in _BITS))
-                .join(found.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
-    return stored(roots.select(F.col("r.ngram").alias("ngram"), "set_id"), "roots"), stored(contents, "contents")
+    roots = stored(roots.select(F.col("r.ngram").alias("ngram"), "set_id"), "roots")
+    owners = found.join(roots.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
+    wanted = texts.sparkSession.sparkContext.broadcast(_filter_of(owners))
+    contents = texts.mapInArrow(_set_contents(wanted), "set_id long, size long, ngrams array<long>, " + ", ".join(f"{b} long" for b in _BITS))
+    return roots, stored(contents, "contents")
+
+
+def _signatures(contents: DataFrame) -> DataFrame:
+    """Bitmap and size range of each set; ``hidden`` counts the n-grams that share another's bit."""
+    return contents.select("set_id", F.col("size").alias("least"), F.col("size").alias("most"),
+                           (F.col("size") - sum(F.bit_count(b) for b in _BITS)).alias("hidden"), *_BITS)
+
+
+def _possible(pairs: DataFrame, signatures: DataFrame, key: str) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes or sets whose largest possible overlap, by bitmaps and sizes, suffices."""
+    side = lambda name: signatures.select(F.col(key).alias(name), F.struct("least", "most", "hidden", *_BITS).alias(f"node_{name}"))
+    common = sum(F.bit_count(F.col(f"node_a.{b}").bitwiseAND(F.col(f"node_b.{b}"))) for b in _BITS)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where("4 * node_a.most >= 3 * node_b.least and 4 * node_b.most >= 3 * node_a.least")
+            .where(common + F.least("node_a.hidden", "node_b.hidden") >= needed_overlap(F.col("node_a.least"), F.col("node_b.least"))).select("a", "b"))
 
 
 def _compared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs of sets ``(a, b)`` that link, by exact comparison."""
-    side = lambda name: contents.select(F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("ngrams").alias(f"ngrams_{name}"))
+    """The pairs of sets ``(a, b)`` that link: those that can, by exact comparison."""
+    pairs = stored(_possible(pairs, _signatures(contents), "set_id"), "pairs")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    needed = contents.select("set_id", "size", "ngrams").join(members, "set_id", "left_semi")
+    side = lambda name: needed.select(F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("ngrams").alias(f"ngrams_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.size(F.array_intersect("ngrams_a", "ngrams_b")) >= needed_overlap(F.col("size_a"), F.col("size_b"))).select("a", "b"))
 
@@ -193,30 +233,41 @@ def _first_links(roots: DataFrame, contents: DataFrame) -> DataFrame:
     return _compared(pairs, contents)
 
 
-def _tree_links(roots: DataFrame, contents: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between sets that share a root n-gram but are not connected yet."""
-    placed = roots.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+def _open_leaves(roots: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(ngram, set_id, node)`` under roots whose sets are not all connected yet; a node is a connected group.
+
+    The smallest set under each root has met all others already, so it stays out.
+    """
+    heads = roots.groupBy("ngram").agg(F.min("set_id").alias("head"), F.count("*").alias("sets")).where("sets > 2").drop("sets")
+    placed = roots.join(heads, "ngram").where("set_id > head").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "ngram", "set_id", F.coalesce("component", "set_id").alias("node"))
     open_roots = placed.groupBy("ngram").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("ngram")
-    signed = contents.select("set_id", "size", *_BITS).withColumn("hidden", F.col("size") - sum(F.bit_count(b) for b in _BITS))
-    leaves = stored(placed.join(open_roots, "ngram").join(signed, "set_id"), "leaves")
-    nodes = leaves.groupBy("ngram", "node").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max("hidden").alias("hidden"), *(F.bit_or(b).alias(b) for b in _BITS))
-
-    def possible(x: str, y: str) -> F.Column:
-        """Most n-grams that members of two nodes can share: common bits, and n-grams hidden behind one bit."""
-        bits = sum(F.bit_count(F.col(f"{x}.{b}").bitwiseAND(F.col(f"{y}.{b}"))) for b in _BITS)
-        return bits + F.least(f"{x}.hidden", f"{y}.hidden")
-
-    node_pairs = (nodes.alias("p").join(nodes.alias("q"), F.expr("p.ngram = q.ngram and p.node < q.node"))
-                  .where("4 * p.most >= 3 * q.least and 4 * q.most >= 3 * p.least")
-                  .where(possible("p", "q") >= needed_overlap(F.col("p.least"), F.col("q.least")))
-                  .select(F.col("p.ngram").alias("ngram"), F.col("p.node").alias("left_node"), F.col("q.node").alias("right_node")))
-    pairs = (node_pairs.alias("n").join(leaves.alias("p"), F.expr("n.ngram = p.ngram and n.left_node = p.node"))
-             .join(leaves.alias("q"), F.expr("n.ngram = q.ngram and n.right_node = q.node"))
-             .where("4 * p.size >= 3 * q.size and 4 * q.size >= 3 * p.size")
-             .where(possible("p", "q") >= needed_overlap(F.col("p.size"), F.col("q.size")))
-             .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")).distinct())
+    return stored(placed.join(open_roots, "ngram"), "leaves")
+
+
+def _second_links(leaves: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links to one more set of each root, another one for each, which connects most of what is left of large groups."""
+    place = F.xxhash64("set_id", "ngram")
+    heads = leaves.groupBy("ngram").agg(F.min_by(F.struct("set_id", "node"), place).alias("head"))
+    pairs = leaves.join(heads, "ngram").where("node <> head.node").select(
+        F.greatest("set_id", "head.set_id").alias("a"), F.least("set_id", "head.set_id").alias("b")).distinct()
+    return _compared(pairs, contents)
+
+
+def _tree_links(leaves: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links between sets of different nodes under one root, by dual traversal of the nodes and then their sets."""
+    signatures = _signatures(contents)
+    nodes = leaves.select("set_id", "node").distinct().join(signatures, "set_id").groupBy("node").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), *(F.bit_or(b).alias(b) for b in _BITS))
+
+    def met(*columns: str) -> DataFrame:
+        """Distinct pairs of the given columns under one root, from different nodes."""
+        side = leaves.select("ngram", "node", *columns).distinct()
+        return (side.alias("p").join(side.alias("q"), F.expr("p.ngram = q.ngram and p.node < q.node"))
+                .select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), *(F.col(f"{x}.{c}").alias(f"{c}_{x}") for c in columns for x in "pq")).distinct())
+
+    node_pairs = stored(_possible(met(), nodes, "node"), "node_pairs")
+    pairs = met("set_id").join(node_pairs, ["a", "b"], "left_semi").select(F.col("set_id_p").alias("a"), F.col("set_id_q").alias("b"))
     return _compared(pairs, contents)
 
 
