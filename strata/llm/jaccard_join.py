@@ -5,7 +5,8 @@ three quarters of their union. The join is exact and runs in four steps:
 
 1. *Shared n-grams.* Unrelated documents share almost nothing, so n-grams found
    in one set only are dropped first. A set whose n-grams are too often its own
-   cannot link with any other and leaves the search.
+   cannot link with any other and leaves the search. A share of all n-grams decides
+   that for most sets, then all n-grams of the others.
 2. *Keys.* The rest are ordered from rare to common. Linked sets must share one of
    their first few n-grams (the prefix-filter rule), which become tree roots.
 3. *First links.* Each set is compared with the smallest set under its roots, then
@@ -34,8 +35,8 @@ from strata.llm.storage import shuffle_partitions, stored
 from strata.llm.text_arrays import distinct_per_document, find_words, mix, ngram_hashes, span_hashes, text_slices
 
 NGRAM_WORDS = 5
-#: Share of all n-gram hashes that every set sends to the search for shared ones.
-#: It exceeds the quarter that a prefix needs, so common n-grams can be put last.
+#: Share of all n-gram hashes that every set sends to the first search for shared ones.
+#: It exceeds the quarter that a prefix needs.
 SENT_SHARE = 0.3
 #: 64-bit words of a signature bitmap.
 SIGNATURE_WORDS = 32
@@ -67,6 +68,11 @@ class _Sets:
         #: N-grams of its own with which a set still has room for one shared n-gram in its prefix.
         self.spare = sent[self.bounds[1:]] - sent[self.bounds[:-1]] - prefix
 
+    def marked(self, wanted: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """Which documents' places in the filter are marked."""
+        spot = (self.ids ^ doc_ids) & (FILTER_BITS - 1)
+        return (wanted[spot >> 6] >> (spot & 63)) & 1 > 0
+
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -78,13 +84,15 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_id", "spare"])
 
 
-def _sent_ngrams(buckets: int):
+def _sent_ngrams(buckets: int, wanted=None):
+    """N-grams with their sets, packed by bucket: a share of every set's, or with a filter all of the marked documents'."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 sets = _Sets(part)
-                values = sets.values[sets.sent]
-                owners = np.repeat(sets.ids, sets.sizes)[sets.sent]
+                sent = sets.sent if wanted is None else np.repeat(sets.marked(wanted.value, batch.column("doc_id").to_numpy()[part.first:part.last]), sets.sizes)
+                values = sets.values[sent]
+                owners = np.repeat(sets.ids, sets.sizes)[sent]
                 values, owners = _distinct_pairs(values, owners)
                 bucket = ((values & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 # Two entries prove an n-gram shared; further ones of this slice need no
@@ -104,15 +112,25 @@ def _distinct_pairs(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     return values[keep], owners[keep]
 
 
-def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of this task's buckets that several sets have, with each of these sets."""
     values, owners, known = received(batches, ["u8", "i8", "?"])
     if not len(values):
         return
-    sure_values, sure_owners = values[known], owners[known]
+    yield _distinct_pairs(values[known], owners[known])
     values, owners = _distinct_pairs(values[~known], owners[~known])
     same = values[1:] == values[:-1]
     shared = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(values) else np.zeros(0, bool)
-    for v, o in ((values[shared], owners[shared]), (sure_values, sure_owners)):
+    yield values[shared], owners[shared]
+
+
+def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, owners in _shared(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(owners, return_counts=True)], ["set_id", "n"])
+
+
+def _shared_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for v, o in _shared(batches):
         for at in range(0, len(v), 1 << 17):
             yield pa.RecordBatch.from_arrays([pa.array(v[at:at + (1 << 17)].view(np.int64)), pa.array(o[at:at + (1 << 17)])], ["ngram", "set_id"])
 
@@ -124,8 +142,7 @@ def _set_contents(wanted):
             ids = batch.column("doc_id").to_numpy()
             for part in text_slices(batch.column("text")):
                 sets = _Sets(part)
-                spot = (sets.ids ^ ids[part.first:part.last]) & (FILTER_BITS - 1)
-                chosen = (wanted.value[spot >> 6] >> (spot & 63)) & 1 > 0
+                chosen = sets.marked(wanted.value, ids[part.first:part.last])
                 members = np.repeat(chosen, sets.sizes)
                 values, sizes = sets.values[members], sets.sizes[chosen]
                 bits = np.zeros((len(sizes), SIGNATURE_WORDS), np.uint64)
@@ -181,23 +198,28 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
 def _roots_and_contents(texts: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sets that may link: ``(ngram, set_id)`` for their root n-grams, and their contents with bitmaps."""
     buckets = shuffle_partitions(texts)
-    shared = (texts.select("text").mapInArrow(_sent_ngrams(buckets), PACKED_SCHEMA)
-              .repartitionById(buckets, F.col("bucket")).mapInArrow(_shared_only, "ngram long, set_id long"))
-    found = (shared.groupBy("set_id").agg(F.collect_set("ngram").alias("ngrams")).join(distinct, "set_id")
-             .withColumn("take", F.size("ngrams") - F.col("spare")).where("take > 0"))
+    context = texts.sparkSession.sparkContext
+
+    def gathered(wanted, run, schema: str) -> DataFrame:
+        return texts.mapInArrow(_sent_ngrams(buckets, wanted), PACKED_SCHEMA).repartitionById(buckets, F.col("bucket")).mapInArrow(run, schema)
+
+    # A repeated entry may count twice here, which only keeps a set in the search.
+    likely = gathered(None, _shared_counts, "set_id long, n long").groupBy("set_id").agg(F.sum("n").alias("n")).join(distinct, "set_id").where("n > spare")
+    likely = context.broadcast(_filter_of(likely.select("set_id", "doc_id")))
+    # Of all its n-grams, a linked set shares three quarters.
+    found = (gathered(likely, _shared_ngrams, "ngram long, set_id long").groupBy("set_id").agg(F.collect_set("ngram").alias("ngrams")).join(distinct, "set_id")
+             .withColumn("take", F.size("ngrams") - F.ceil(F.col("size") * 3 / 4) + 1).where("take > 0"))
     found = stored(found.select("set_id", "doc_id", "take", "ngrams"), "candidates")
 
     ngrams = found.select("set_id", "take", F.explode("ngrams").alias("ngram"))
     common = ngrams.groupBy("ngram").agg(F.count("*").alias("sets")).where("sets > 1")
-    # N-grams beyond the sent share are not counted everywhere, so they keep their place at the end.
-    place = F.when(F.shiftrightunsigned("ngram", 32) < _SENT_BELOW, F.coalesce("sets", F.lit(1))).otherwise(2**62)
     ordered = (ngrams.join(common, "ngram", "left").groupBy("set_id", "take")
-               .agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), F.shiftrightunsigned("ngram", 1).alias("high"), "ngram", "sets"))).alias("ngrams")))
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("place"), "ngram", "sets"))).alias("ngrams")))
     roots = ordered.select("set_id", F.explode(F.slice("ngrams", 1, F.col("take").cast("int"))).alias("r")).where("r.sets > 1")
 
     roots = stored(roots.select(F.col("r.ngram").alias("ngram"), "set_id"), "roots")
     owners = found.join(roots.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
-    wanted = texts.sparkSession.sparkContext.broadcast(_filter_of(owners))
+    wanted = context.broadcast(_filter_of(owners))
     contents = texts.mapInArrow(_set_contents(wanted), "set_id long, size long, ngrams array<long>, " + ", ".join(f"{b} long" for b in _BITS))
     return roots, stored(contents, "contents")
 
