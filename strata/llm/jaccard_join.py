@@ -196,7 +196,10 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
 
 
 def _roots_and_contents(texts: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sets that may link: ``(ngram, set_id)`` for their root n-grams, and their contents with bitmaps."""
+    """Sets that may link: ``(ngram, set_id, size, rest)`` for their root n-grams, and their contents with bitmaps.
+
+    ``rest`` counts the shared n-grams from this one on: the largest overlap with a set that has none of those before it.
+    """
     buckets = shuffle_partitions(texts)
     context = texts.sparkSession.sparkContext
 
@@ -209,15 +212,14 @@ def _roots_and_contents(texts: DataFrame, distinct: DataFrame) -> tuple[DataFram
     # Of all its n-grams, a linked set shares three quarters.
     found = (gathered(likely, _shared_ngrams, "ngram long, set_id long").groupBy("set_id").agg(F.collect_set("ngram").alias("ngrams")).join(distinct, "set_id")
              .withColumn("take", F.size("ngrams") - F.ceil(F.col("size") * 3 / 4) + 1).where("take > 0"))
-    found = stored(found.select("set_id", "doc_id", "take", "ngrams"), "candidates")
+    found = stored(found.select("set_id", "doc_id", "size", "take", "ngrams"), "candidates")
 
-    ngrams = found.select("set_id", "take", F.explode("ngrams").alias("ngram"))
+    ngrams = found.select("set_id", "size", "take", F.explode("ngrams").alias("ngram"))
     common = ngrams.groupBy("ngram").agg(F.count("*").alias("sets")).where("sets > 1")
-    ordered = (ngrams.join(common, "ngram", "left").groupBy("set_id", "take")
+    ordered = (ngrams.join(common, "ngram", "left").groupBy("set_id", "size", "take")
                .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("place"), "ngram", "sets"))).alias("ngrams")))
-    roots = ordered.select("set_id", F.explode(F.slice("ngrams", 1, F.col("take").cast("int"))).alias("r")).where("r.sets > 1")
-
-    roots = stored(roots.select(F.col("r.ngram").alias("ngram"), "set_id"), "roots")
+    roots = ordered.select("set_id", "size", F.size("ngrams").alias("shared"), F.posexplode(F.slice("ngrams", 1, F.col("take").cast("int"))).alias("place", "r"))
+    roots = stored(roots.where("r.sets > 1").select(F.col("r.ngram").alias("ngram"), "set_id", "size", (F.col("shared") - F.col("place")).alias("rest")), "roots")
     owners = found.join(roots.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     wanted = context.broadcast(_filter_of(owners))
     contents = texts.mapInArrow(_set_contents(wanted), "set_id long, size long, ngrams array<long>, " + ", ".join(f"{b} long" for b in _BITS))
@@ -256,13 +258,13 @@ def _first_links(roots: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def _open_leaves(roots: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(ngram, set_id, node)`` under roots whose sets are not all connected yet; a node is a connected group.
+    """``(ngram, set_id, size, rest, node)`` under roots whose sets are not all connected yet; a node is a connected group.
 
     The smallest set under each root has met all others already, so it stays out.
     """
     heads = roots.groupBy("ngram").agg(F.min("set_id").alias("head"), F.count("*").alias("sets")).where("sets > 2").drop("sets")
     placed = roots.join(heads, "ngram").where("set_id > head").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "ngram", "set_id", F.coalesce("component", "set_id").alias("node"))
+        "ngram", "set_id", "size", "rest", F.coalesce("component", "set_id").alias("node"))
     open_roots = placed.groupBy("ngram").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("ngram")
     return stored(placed.join(open_roots, "ngram"), "leaves")
 
@@ -283,9 +285,14 @@ def _tree_links(leaves: DataFrame, contents: DataFrame) -> DataFrame:
         F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), *(F.bit_or(b).alias(b) for b in _BITS))
 
     def met(*columns: str) -> DataFrame:
-        """Distinct pairs of the given columns under one root, from different nodes."""
-        side = leaves.select("ngram", "node", *columns).distinct()
-        return (side.alias("p").join(side.alias("q"), F.expr("p.ngram = q.ngram and p.node < q.node"))
+        """Distinct pairs of the given columns from different nodes, under the first root that they share.
+
+        Under later roots a pair may be missing, as less than the needed overlap can follow there.
+        """
+        side = leaves.groupBy("ngram", "node", *columns).agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("rest"))
+        possible = F.expr("p.ngram = q.ngram and p.node < q.node and 4 * p.most >= 3 * q.least and 4 * q.most >= 3 * p.least")
+        enough = F.least("p.rest", "q.rest") >= needed_overlap(F.col("p.least"), F.col("q.least"))
+        return (side.alias("p").join(side.alias("q"), possible & enough)
                 .select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), *(F.col(f"{x}.{c}").alias(f"{c}_{x}") for c in columns for x in "pq")).distinct())
 
     node_pairs = stored(_possible(met(), nodes, "node"), "node_pairs")
