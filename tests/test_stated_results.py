@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import changelog_jobs as cj
+from strata.plans import history_jobs as hj
 from strata.plans import layered_jobs as lj
 from strata.plans import serving_jobs as sj
 from strata.plans import topic_jobs as tj
@@ -69,6 +70,10 @@ CASES = [
     (sj.latency_grade, sj.LATENCY_GRADE_SQL),
     (sj.ingest_latency, sj.INGEST_LATENCY_SQL),
     (sj.latest_processed, sj.LATEST_PROCESSED_SQL),
+    (hj.fulfilment_report, hj.FULFILMENT_REPORT_SQL),
+    (hj.revenue_restatements, hj.REVENUE_RESTATEMENTS_SQL),
+    (hj.orders_at_purchase, hj.ORDERS_AT_PURCHASE_SQL),
+    (hj.user_order_features, hj.USER_ORDER_FEATURES_SQL),
 ]
 
 
