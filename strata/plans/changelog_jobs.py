@@ -180,15 +180,14 @@ def user_changes_between(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def touch_updated_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``updated_at`` of each distinct change as the source's update trigger stamps it."""
-    changes = changelog.distinct_changes(order_changes(spark, tables_dir), S.ORDER_KEY)
-    return changelog.touch_updated_at(changes).select("order_id", "_seq", "_op", "updated_at")
+    changes = order_changes(spark, tables_dir).select("order_id", "_seq", "_op", "_ts", "updated_at")
+    return changelog.touch_updated_at(changelog.distinct_changes(changes, S.ORDER_KEY)).drop("_ts")
 
 
 def valid_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct order changes the cleaning layer accepts (not deletes)."""
-    changes = changelog.distinct_changes(order_changes(spark, tables_dir), S.ORDER_KEY)
-    return (layers.valid_orders(changes.where(F.col("_op") != "d"))
-            .select("order_id", "_seq", "_op", "user_id", "total_amount"))
+    changes = order_changes(spark, tables_dir).select("order_id", "_seq", "_op", "user_id", "total_amount")
+    return changelog.distinct_changes(layers.valid_orders(changes.where(F.col("_op") != "d")), S.ORDER_KEY)
 
 
 def user_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

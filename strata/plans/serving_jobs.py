@@ -159,15 +159,16 @@ def orders_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_wide_frame(spark, tables_dir)
 
 
-def merge_serving(target: DataFrame, upserts: DataFrame, removed_keys: DataFrame | None = None) -> DataFrame:
-    """Upsert rows into a serving table by ``order_id`` and drop ``removed_keys``.
+def merge_serving(target: DataFrame, upserts: DataFrame, source_keys: DataFrame | None = None) -> DataFrame:
+    """Upsert rows into a serving table by ``order_id``.
 
-    Rows of other keys stay unchanged.  Only keys are shuffled against the
-    target (anti-joins), so rerunning with the same input gives the same table.
+    ``source_keys``, when given, holds every key that the source knows, those
+    of ``upserts`` included; target rows of such keys without an upsert are
+    removed.  Rows of other keys stay unchanged.  Only keys are joined to the
+    target (an anti-join), and rerunning with the same input gives the same table.
     """
-    kept = target.join(upserts.select("order_id"), "order_id", "left_anti")
-    if removed_keys is not None:
-        kept = kept.join(removed_keys.select("order_id"), "order_id", "left_anti")
+    replaced = upserts if source_keys is None else source_keys
+    kept = target.join(replaced.select("order_id"), "order_id", "left_anti")
     return kept.select(*S.SERVING_COLUMNS).unionByName(upserts.select(*S.SERVING_COLUMNS))
 
 
@@ -182,7 +183,7 @@ def serving_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = changelog.latest_by_key(order_changes(spark, tables_dir), S.ORDER_KEY)
     wide = layers.orders_wide(changelog.apply_deletes(latest), current_users(spark, tables_dir), AS_OF)
     rows = layers.serving_orders(wide, AS_OF)
-    merged = merge_serving(_serving(spark, tables_dir), rows, removed_keys=latest.select(S.ORDER_KEY))
+    merged = merge_serving(_serving(spark, tables_dir), rows, source_keys=latest.select(S.ORDER_KEY))
     return materialize(spark, merged, "serving_upserted")
 
 
