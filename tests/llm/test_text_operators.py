@@ -153,6 +153,15 @@ def test_passages_are_found_behind_earlier_texts_with_the_same_phrases(spark):
     assert {(r.doc_id, r.other_doc_id) for r in found} == {(46, 47), (47, 46)}
 
 
+@pytest.mark.parametrize("held", [repeated_passages.MATCHES, 10])
+def test_a_repeated_phrase_does_not_split_a_passage(monkeypatch, held):
+    monkeypatch.setattr(repeated_passages, "MATCHES", held)
+    a, b = np.arange(1000, 1400), np.arange(5000, 5400)
+    a[200:256] = b[300:356] = np.arange(56)
+    b[50] = 28  # the passage's middle 5-gram, once more before it
+    assert (200, 60, 300, 60, 1.0) in repeated_passages.shared_passages(a, b, 0.75, 50)
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     # Questions made up for the test.
     docs = spark.createDataFrame([
