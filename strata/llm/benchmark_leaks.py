@@ -116,7 +116,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
 
     ``coverage`` is the share of the item's windows found in the document whose
     placeholder values are consistent: each value of the item stands for one value of
-    the document throughout. ``reparameterised`` tells that some differ. Null or empty texts, items of fewer than
+    the document throughout. Of several occurrences the best counts. ``reparameterised``
+    tells that some values differ. Null or empty texts, items of fewer than
     five words and items without an id match nothing. Rows that share a doc_id are judged apart.
     """
     named = lambda table, key: table.select(F.col(key).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").alias("text"))
@@ -133,18 +134,24 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
     if found is None:
         return texts.limit(0).select(F.col("id").alias("doc_id"), F.col("id").alias("item_id"), F.lit(0.0).alias("coverage"), F.lit(False).alias("reparameterised"))
 
-    # Several windows of a document can match one of the item; the first is enough.
-    matched = stored(found.join(items, ["size", "window"]).groupBy("id", "row", "item_id", "item_row", "item_place")
+    # A document can hold an item's template several times, with other values each. Every occurrence, told
+    # by its offset, is judged by itself; the wider ranges of offsets are for items with words put in or left out.
+    offset = F.col("place") - F.col("item_place")
+    parts = [F.struct(F.lit(width).alias("width"), F.floor((offset + shift) / width).cast("long").alias("at")) for width, shift in ((1, 0), (16, 0), (16, 8))]
+    parts.append(F.struct(F.lit(0).alias("width"), F.lit(0).cast("long").alias("at")))
+    occurrence = ["row", "item_row", "part"]
+    matched = stored(found.join(items, ["size", "window"]).withColumn("part", F.explode(F.array(*parts))).groupBy("id", "item_id", *occurrence, "item_place")
                      .agg(F.min(F.struct("place", "slots", "item_slots")).alias("m")), "matched")
-    pairs = matched.select("row", "item_row", "item_place", F.explode(F.arrays_zip("m.slots", "m.item_slots")).alias("s"))
-    values = pairs.groupBy("row", "item_row", F.col("s.item_slots").alias("value")).agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
-    torn = (pairs.join(values.where("low <> high").select("row", "item_row", "value"), ["row", "item_row"])
-            .where("s.item_slots = value").select("row", "item_row", "item_place").distinct().withColumn("torn", F.lit(True)))
+    pairs = matched.select(*occurrence, "item_place", F.explode(F.arrays_zip("m.slots", "m.item_slots")).alias("s"))
+    values = pairs.groupBy(*occurrence, F.col("s.item_slots").alias("value")).agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
+    torn = (pairs.join(values.where("low <> high").select(*occurrence, "value"), occurrence)
+            .where("s.item_slots = value").select(*occurrence, "item_place").distinct().withColumn("torn", F.lit(True)))
     totals = items.groupBy("item_row").agg(F.countDistinct("item_place").alias("windows"))
-    return (matched.join(torn, ["row", "item_row", "item_place"], "left").where("torn is null").groupBy("id", "row", "item_id", "item_row")
+    return (matched.join(torn, [*occurrence, "item_place"], "left").where("torn is null").groupBy("id", "item_id", *occurrence)
             .agg(F.count("*").alias("hits"), F.max(F.col("m.slots") != F.col("m.item_slots")).alias("reparameterised"))
-            .join(totals, "item_row").withColumn("coverage", F.col("hits") / F.col("windows")).where(F.col("coverage") >= coverage)
-            .select(F.col("id").alias("doc_id"), "item_id", "coverage", "reparameterised"))
+            .groupBy("id", "row", "item_id", "item_row").agg(F.max(F.struct("hits", (~F.col("reparameterised")).alias("literal"))).alias("best"))
+            .join(totals, "item_row").withColumn("coverage", F.col("best.hits") / F.col("windows")).where(F.col("coverage") >= coverage)
+            .select(F.col("id").alias("doc_id"), "item_id", "coverage", (~F.col("best.literal")).alias("reparameterised")))
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,6 +174,15 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id, r.reparameterised) for r in found) == [(1, 1, False), (2, 1, True)]
 
 
+def test_benchmark_item_is_found_behind_similar_questions(spark):
+    # Worksheet made up for the test: half the question with other values comes before the exact one.
+    item = "If Tom has 12 apples and Tom gives 5 apples to Anna then 12 less 5 apples are left for Tom and for Anna there are 5 apples"
+    other = "If Bob has 31 apples and Bob gives 8 apples to Cleo then 31 less 8 apples"
+    docs = spark.createDataFrame([(1, f"{other} remain here. {item}")], "doc_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.coverage, r.reparameterised) for r in found] == [(1, 1, 1.0, False)]
+
+
 # Addresses and numbers made up for the test.
 PERSONAL_TEXTS = ["a@b.c_x@d.e", "x@y.z@w.v a@b", "1.2.3.4.5.6.7.8 300.1.1.1 0255.1.1.01", "4111 1111 1111 1111", "😀 +1 (222) 333-4444 é 4111-1111-1111-1111",
                   "+12345678+12345678", "9" * 30000, "a.b" * 5000 + "@x.y", "", None, "1 2 3 4 " * 3000, "@" * 2000, "+1" * 3000, "a@b" + ".c" * 20000]
