@@ -22,6 +22,19 @@ def test_quality_keeps_clean_text_and_rejects_junk(spark, tables):
     assert kept(1) > 0.97 and kept(0) < 0.1
 
 
+def test_quality_keeps_clean_text_of_scarce_languages(spark):
+    # Texts made up for the test: much trusted text in one language, little in the second, none in the third.
+    random = np.random.default_rng(4)
+    rows = []
+    for lang, trusted, others in (("aa", 400, 0), ("bb", 12, 300), ("cc", 0, 100)):
+        words = [lang + "".join(random.choice(list("aeioustrnl"), 5)) for _ in range(60)]
+        rows += [(len(rows) + i, " ".join(random.choice(words, 80)), lang, 1 if i < trusted else None) for i in range(trusted + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judged = quality.judged_quality(docs.drop("quality"), docs.where("quality = 1").select("doc_id", "quality")).collect()
+    kept = lambda lang: np.mean([r.keep for r in judged if r.lang == lang])
+    assert kept("aa") > 0.98 and kept("bb") > 0.97 and kept("cc") == 1
+
+
 def test_toxicity_on_held_out_documents(spark, tables):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
     held = [(r.predicted, labels[r.doc_id]) for r in toxicity.document_toxicity(spark, tables).collect() if r.held_out and r.doc_id in labels]
