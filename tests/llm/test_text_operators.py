@@ -142,15 +142,15 @@ def test_repeated_passages_are_found_from_both_sides(documents):
 
 
 def test_passages_are_found_behind_earlier_texts_with_the_same_phrases(spark):
-    # Texts made up for the test: every 5-gram of the passage also occurs in an earlier text of its own.
+    # Texts made up for the test: every 5-gram of the passage also occurs in earlier texts of its own.
     pick = random.Random(8)
     word = lambda: "".join(pick.choice("aeioustrnl") for _ in range(8))
     prose = lambda n: [word() for _ in range(n)]
     passage = prose(50)
-    texts = [prose(60) + passage[k:k + 5] + prose(60) for k in range(46)] + [prose(60) + passage + prose(60) for _ in range(2)]
+    texts = [prose(60) + passage[k:k + 5] + prose(60) for k in range(46) for _ in range(6)] + [prose(60) + passage + prose(60) for _ in range(2)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
     found = repeated_passages.repeated_passages(docs).collect()
-    assert {(r.doc_id, r.other_doc_id) for r in found} == {(46, 47), (47, 46)}
+    assert {(r.doc_id, r.other_doc_id) for r in found} == {(276, 277), (277, 276)}
 
 
 @pytest.mark.parametrize("held", [repeated_passages.MATCHES, 10])
