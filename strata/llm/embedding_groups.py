@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings found by counting collisions of random projections.
+"""Near-duplicate embeddings found through collisions of random projections.
 
 Every vector is projected onto many random directions. In 64 dimensions the window
 of one direction still holds about half of all unrelated vectors, so a few
@@ -81,7 +81,8 @@ def _linked(directions: int, tables: int, similarity: float):
         order = np.lexsort(keys)
         cuts = np.flatnonzero((np.diff(keys[:, order], axis=1) != 0).any(axis=0)) + 1
         nodes, copies, blocks = (table.column(n).to_numpy() for n in ("node", "copies", "block"))
-        vectors = table.column("vector")
+        # Taking rows from a column of many chunks would copy all of it each time.
+        vectors = table.column("vector").cast(pa.large_binary()).combine_chunks()
         found: list[tuple] = []
         for group in np.split(order, cuts):
             if len(group) < 2:
