@@ -12,16 +12,18 @@ three quarters of their union. The join is exact and runs in four steps:
 3. *First links.* Each set is compared with the smallest set under its roots, then
    with one more; that joins groups of copies, however large, with a few comparisons
    a set.
-4. *Signature trees.* Under a root, sets that are not yet connected form nodes
-   holding OR-combined n-gram bitmaps and size ranges. Pairs of nodes, then of
-   their members, are followed only while their largest possible overlap
-   suffices, and what remains is compared exactly.
+4. *Signature trees.* Sets that meet under roots and are not yet connected form
+   blocks of bounded size, with OR-combined n-gram bitmaps and size ranges. Pairs of
+   blocks are followed only while their largest possible overlap suffices. Then one
+   task counts the overlaps of all their sets at once and returns only the links that
+   connect them, so no table of pairs arises, however large a group is.
 
 Equal sets are handled once, so copies are never expanded into pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +42,8 @@ NGRAM_WORDS = 5
 SENT_SHARE = 0.3
 #: 64-bit words of a signature bitmap.
 SIGNATURE_WORDS = 32
+#: Sets of one block, of which a task compares two at a time.
+BLOCK_SETS = 256
 #: Bits of the filter that tells tasks which documents' sets the comparison needs.
 FILTER_BITS = 2**27
 _BITS = [f"bits{i}" for i in range(SIGNATURE_WORDS)]
@@ -278,26 +282,67 @@ def _second_links(leaves: DataFrame, contents: DataFrame) -> DataFrame:
     return _compared(pairs, contents)
 
 
-def _tree_links(leaves: DataFrame, contents: DataFrame) -> DataFrame:
-    """Links between sets of different nodes under one root, by dual traversal of the nodes and then their sets."""
-    signatures = _signatures(contents)
-    nodes = leaves.select("set_id", "node").distinct().join(signatures, "set_id").groupBy("node").agg(
-        F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), *(F.bit_or(b).alias(b) for b in _BITS))
+def _blocks(leaves: DataFrame) -> DataFrame:
+    """``set_id, cluster, level, inside, part``: the sets that meet under open roots, directly or through others, in blocks.
 
-    def met(*columns: str) -> DataFrame:
-        """Distinct pairs of the given columns from different nodes, under the first root that they share.
+    Linked sets have the same level of size or neighbouring ones. A node with more sets
+    than a block holds has blocks of its own, which ``inside`` names.
+    """
+    heads = leaves.groupBy("ngram").agg(F.min("set_id").alias("b"))
+    clusters = connected_components(leaves.join(heads, "ngram").select(F.col("set_id").alias("a"), "b"))
+    members = leaves.select("set_id", "size", "node").distinct()
+    large = members.groupBy("node").agg(F.count("*").alias("sets")).where(F.col("sets") > BLOCK_SETS).select("node", F.col("node").alias("inside"))
+    placed = stored(members.join(clusters.withColumnRenamed("id", "set_id"), "set_id").join(large, "node", "left").select(
+        "set_id", F.col("component").alias("cluster"), F.floor(F.log("size") / math.log(4 / 3)).alias("level"), F.coalesce("inside", F.lit(0)).alias("inside")), "members")
+    parts = placed.groupBy("cluster", "level", "inside").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
+    return placed.join(parts, ["cluster", "level", "inside"]).select("set_id", "cluster", "level", "inside", F.pmod(F.xxhash64("set_id"), "parts").alias("part"))
 
-        Under later roots a pair may be missing, as less than the needed overlap can follow there.
-        """
-        side = leaves.groupBy("ngram", "node", *columns).agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("rest"))
-        possible = F.expr("p.ngram = q.ngram and p.node < q.node and 4 * p.most >= 3 * q.least and 4 * q.most >= 3 * p.least")
-        enough = F.least("p.rest", "q.rest") >= needed_overlap(F.col("p.least"), F.col("q.least"))
-        return (side.alias("p").join(side.alias("q"), possible & enough)
-                .select(F.col("p.node").alias("a"), F.col("q.node").alias("b"), *(F.col(f"{x}.{c}").alias(f"{c}_{x}") for c in columns for x in "pq")).distinct())
 
-    node_pairs = stored(_possible(met(), nodes, "node"), "node_pairs")
-    pairs = met("set_id").join(node_pairs, ["a", "b"], "left_semi").select(F.col("set_id_p").alias("a"), F.col("set_id_q").alias("b"))
-    return _compared(pairs, contents)
+def _tree_links(leaves: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links between sets of different nodes that meet under open roots, by dual traversal of blocks and then their sets."""
+    blocks = stored(_blocks(leaves).select("*", F.xxhash64("cluster", "level", "inside", "part").alias("block")), "blocks")
+    signatures = blocks.select("set_id", "block").join(_signatures(contents), "set_id").groupBy("block").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), *(F.bit_or(b).alias(b) for b in _BITS))
+    one = blocks.select("cluster", "level", "inside", F.col("block").alias("a")).distinct()
+    other = one.select("cluster", F.explode(F.array("level", F.col("level") - 1)).alias("level"), F.col("level").alias("own"), F.col("inside").alias("of"), F.col("a").alias("b"))
+    pairs = one.join(other, ["cluster", "level"]).where("(own > level or a <= b) and (inside = 0 or inside <> of)").select("a", "b")
+    pairs = stored(_possible(pairs, signatures, "block"), "block_pairs")
+    asked = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    return (asked.join(blocks.select("block", "set_id"), "block").join(contents.select("set_id", "ngrams").dropDuplicates(["set_id"]), "set_id")
+            .select("a", "b", "set_id", "ngrams").groupBy("a", "b").applyInArrow(_linked_sets, "a long, b long"))
+
+
+def _linked_sets(rows: pa.Table) -> pa.Table:
+    """Links that connect all linked sets of two blocks: each set with the smallest one that it reaches."""
+    ids = rows.column("set_id").to_numpy()
+    lists = rows.column("ngrams").combine_chunks()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    overlap = overlaps(lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes), len(ids))
+    near = 7 * overlap >= 3 * (sizes[:, None] + sizes[None, :])
+    lowest = ids
+    while True:
+        lower = np.where(near, lowest[None, :], lowest[:, None]).min(axis=1)
+        if (lower == lowest).all():
+            break
+        lowest = lower
+    found = np.flatnonzero(lowest < ids)
+    return pa.table([pa.array(ids[found]), pa.array(lowest[found])], ["a", "b"])
+
+
+def overlaps(values: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
+    """How many values each two of the sets have in common; ``owners`` numbers the set of each value."""
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    shared = times > 1
+    column, owners = (np.cumsum(shared) - 1)[column[shared[column]]], owners[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, owners = column[order], owners[order]
+    total = np.zeros((sets, sets), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        some = slice(*np.searchsorted(column, [first, first + 4096]))
+        has = np.zeros((sets, 4096), np.float32)
+        has[owners[some], column[some] - first] = 1
+        total += has @ has.T
+    return total.astype(np.int64)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
