@@ -13,15 +13,12 @@ empty text has an empty one.
 from __future__ import annotations
 
 import base64
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from strata.llm.storage import shuffle_partitions
 from strata.llm.text_arrays import distinct_per_document, find_words, ngram_hashes, span_hashes, text_slices
 
 NGRAM_WORDS = 5
@@ -33,7 +30,6 @@ FEWEST_HASHES = 32
 ROWS = 500
 
 _LIMIT = (1 << HASH_BITS) // KEPT_ONE_IN
-_FIRST_ID = -2**63
 
 
 def sketches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +56,8 @@ def _complete_below(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Estimated Jaccard index of each text of ``a`` with the same one of ``b``, and the share of a's 5-grams that b contains.
 
-    Both are 1 for two texts without words, and 0 if only one has none.
+    Both are 1 for two texts without words, and 0 if only one has none or if none of a
+    very short text's hashes is among those that a long one's sketch keeps.
     """
     limit = np.minimum(_complete_below(*a), _complete_below(*b))
     owner, value = (np.concatenate(x) for x in zip(*((np.repeat(np.arange(len(limit)), np.diff(bounds)), hashes) for hashes, bounds in (a, b))))
@@ -98,82 +95,41 @@ def merged(fingerprints: list[str]) -> str:
     return written(union, np.array([0, len(union)]))[0]
 
 
-def _first_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield batch.slice(0, 1)
-            break
-    for _ in batches:
-        pass
+def _schema(frame: DataFrame, dropped: Iterable[str], added: dict[str, str]) -> str:
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema if f.name not in dropped and f.name not in added]
+    return ", ".join(kept + [f"`{name}` {kind}" for name, kind in added.items()])
 
 
-def _in_ranges(texts: DataFrame) -> DataFrame:
-    """Rows by range of doc_id, ascending, and after each range's the first row of the next one (``follows``)."""
-    ranges = shuffle_partitions(texts)
-    firsts = texts.select("doc_id").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id").mapInArrow(_first_ids, "doc_id long")
-    # One id for each range.
-    starts = np.array(sorted(r.doc_id for r in firsts.collect()), np.int64)
+def _with_columns(batch: pa.RecordBatch, dropped: Iterable[str], added: dict[str, pa.Array]) -> pa.RecordBatch:
+    kept = [n for n in batch.schema.names if n not in dropped and n not in added]
+    return pa.RecordBatch.from_arrays([*map(batch.column, kept), *added.values()], [*kept, *added])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            own = np.maximum(np.searchsorted(starts, ids, "right") - 1, 0)
-            first = np.flatnonzero(starts[own] == ids)
-            for rows, bucket, follows in ((batch, own, False), (batch.take(pa.array(first)), (own[first] - 1) % len(starts), True)):
-                if rows.num_rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(np.full(len(bucket), follows)), *rows.columns], ["bucket", "follows", *batch.schema.names])
-
-    placed = texts.mapInArrow(place, "bucket int, follows boolean, doc_id long, lone boolean, text string")
-    return placed.repartitionById(max(len(starts), 1), F.col("bucket")).sortWithinPartitions("follows", "doc_id", F.xxhash64("text"))
-
-
-def _with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[str]]]:
-    """The rows of a range in order, with the text that follows each."""
-    held = None
-    for whole in batches:
-        for at in range(0, whole.num_rows, ROWS):
-            rows = pa.Table.from_batches([whole.slice(at, ROWS)])
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            own = rows.num_rows - 1 - np.count_nonzero(rows.column("follows").to_numpy()[:-1])
-            if own:
-                yield rows.slice(0, own), [x or "" for x in rows.column("text").slice(1, own).to_pylist()]
-            # Of rows that share a first doc_id, the first one follows; the others are passed over.
-            held = rows.slice(own, 1)
-
-
-def _fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, following in _with_next(batches):
-        texts = [x or "" for x in rows.column("text").to_pylist()]
-        halves = [len(t) // 2 for t in texts]
-        edited = [t[:len(t) - h] + n[:h] for t, h, n in zip(texts, halves, following)]
-        all_hashes, all_bounds = sketches(pa.array([*texts, following[-1]], pa.string()))
-        count = len(texts)
-        own = all_hashes[:all_bounds[count]], all_bounds[:count + 1]
-        after = all_hashes[all_bounds[1]:], all_bounds[1:] - all_bounds[1]
-        changed = sketches(pa.array(edited, pa.string()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(rows.column("lone").to_numpy(), None, rows.column("doc_id").to_numpy()), pa.int64()), pa.array(list(map(len, texts)), pa.int64()),
-             pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]), pa.array(written(*own)), pa.array(written(*changed)),
-             pa.array(likeness(own, changed)[0]), pa.array(likeness(own, after)[0])],
-            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-
-def compared_fingerprints(documents: DataFrame) -> DataFrame:
-    """Fingerprint of every text of ``documents(doc_id, text)`` and of an edited copy, and how alike they are.
-
-    The edited copy has as its last half the beginning of the next document's text, by
-    doc_id; the first document follows the last. Columns: ``doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``; the last two
-    estimate the Jaccard index with the edited copy and with the next document. A null
-    text reads as empty. Rows without a doc_id come first; rows that share one follow each
-    other. No rows give no rows.
+
+def fingerprinted(documents: DataFrame, columns: dict[str, str] = {"text": "fingerprint"}) -> DataFrame:
+    """``documents`` with the fingerprint of each text column in place of the texts.
+
+    ``columns`` names the text columns and those that get their fingerprints. A null text
+    reads as empty. Equal texts have equal fingerprints, on any cluster and in any run.
     """
-    ids = F.col("doc_id").cast("long")
-    texts = documents.select(F.coalesce(ids, F.lit(_FIRST_ID)).alias("doc_id"), ids.isNull().alias("lone"), F.col("text").cast("string").alias("text"))
-    return _in_ranges(texts).select("follows", "doc_id", "lone", "text").mapInArrow(
-        _fingerprinted, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                yield _with_columns(batch, columns, {new: pa.array(written(*sketches(batch.column(text))), pa.string()) for text, new in columns.items()})
+
+    return documents.mapInArrow(run, _schema(documents, columns, dict.fromkeys(columns.values(), "string")))
+
 
+def with_likeness(documents: DataFrame, one: str, other: str, likeness_column: str, contained_column: str | None = None) -> DataFrame:
+    """``documents`` with the estimated Jaccard index of two fingerprint columns, and optionally the share of the first that the second contains.
+
+    Null fingerprints read as those of empty texts.
+    """
+    names = [n for n in (likeness_column, contained_column) if n]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = likeness(*(read([x or "" for x in batch.column(c).to_pylist()]) for c in (one, other)))
+            yield _with_columns(batch, (), dict(zip(names, map(pa.array, found))))
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of the documents table, next to those of texts changed by half."""
-    return compared_fingerprints(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return documents.mapInArrow(run, _schema(documents, (), dict.fromkeys(names, "double")))
