@@ -66,13 +66,12 @@ class _Words:
         """Whether the ``size`` words from each one on lie in one piece."""
         return self.piece[:len(self.piece) - size + 1] == self.piece[size - 1:] if len(self.piece) >= size else np.zeros(0, bool)
 
-    def counted(self, hashes: np.ndarray, first: np.ndarray, size: int) -> pa.RecordBatch:
-        """``language, phrase, n`` of the phrases of ``size`` words that begin at ``first``, known by their hashes."""
-        _, at, times = np.unique(hashes, return_index=True, return_counts=True)
-        first = first[at]
-        texts = [b" ".join(self.raw[a:b].split()) if size > 1 else self.raw[a:b] for a, b in zip(self.starts[first].tolist(), self.ends[first + size - 1].tolist())]
-        return pa.RecordBatch.from_arrays([pa.array(self.names[self.language[first]], pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())],
-                                          ["language", "phrase", "n"])
+    def counted(self) -> pa.RecordBatch:
+        """``language, word, hash, n`` of the distinct words."""
+        hashes, first, times = np.unique(self.hashes, return_index=True, return_counts=True)
+        texts = [self.raw[a:b] for a, b in zip(self.starts[first].tolist(), self.ends[first].tolist())]
+        return pa.RecordBatch.from_arrays([pa.array(self.names[self.language[first]], pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
+                                           pa.array(hashes.view(np.int64)), pa.array(times, pa.int64())], ["language", "word", "hash", "n"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
@@ -94,11 +93,6 @@ def _on(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[spot >> 6] >> (spot & 63).astype(np.uint64)) & np.uint64(1) > 0
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _slices(batches):
-        yield words.counted(words.hashes, np.arange(len(words.starts)), 1)
-
-
 def _bitmap(hashes: DataFrame) -> np.ndarray:
     """The map in which the places of ``hashes(hash)`` are marked."""
     spot = F.col("hash").bitwiseAND(MAP_BITS - 1)
@@ -108,90 +102,116 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes that ``_Words`` gives the words of ``language, phrase``."""
-    for batch in batches:
-        for part in text_slices(batch.column("phrase")):
-            words = _Words(part, batch.column("language").to_pylist()[part.first:part.last])
-            yield pa.RecordBatch.from_arrays([pa.array(words.hashes.view(np.int64))], ["hash"])
+def _packed(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, size: int, buckets: int) -> pa.RecordBatch:
+    """Distinct phrases of ``size`` words, known by their keys, with their words' hashes and their number, by bucket."""
+    _, at, times = np.unique(keys, return_index=True, return_counts=True)
+    words = [hashes[first[at] + k] if k < size else np.zeros(len(at), np.uint64) for k in range(LONGEST_PHRASE)]
+    bucket = (mix(keys[at]) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return pack(bucket.astype(np.int64), [*words, times.astype(np.uint32)], buckets)
 
 
-def _common_pairs(texts: DataFrame, common: Broadcast, fewest: int) -> DataFrame:
-    """``hash`` of the pairs of common words that occur ``fewest`` times."""
+def _common_phrases(texts: DataFrame, count, fewest: int) -> DataFrame:
+    """``words, n`` of the packed phrases of ``count`` that occur ``fewest`` times; ``words`` holds their words' hashes."""
     buckets = shuffle_partitions(texts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *words, times = received(batches, [*["u8"] * LONGEST_PHRASE, "u4"])
+        key = np.zeros(len(times), np.uint64)
+        for column in words:
+            key = mix(key * np.uint64(3) + column)
+        _, at, same = np.unique(key, return_index=True, return_inverse=True)
+        total = np.bincount(same, times, len(at)).astype(np.int64)
+        at, total = at[total >= fewest], total[total >= fewest]
+        phrases = np.stack([column[at] for column in words], axis=1)
+        sizes = np.count_nonzero(phrases, axis=1)
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(phrases[phrases > 0].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([lists, pa.array(total)], ["words", "n"])
+
+    return texts.mapInArrow(lambda batches: count(batches, buckets), PACKED_SCHEMA).repartitionById(buckets, F.col("bucket")).mapInArrow(add, "words array<long>, n long")
+
+
+def _pairs_of(common: Broadcast):
+    """The pairs of common words."""
+    def run(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
         for words in _slices(batches):
             known = _on(common.value, words.hashes)
-            pairs, times = np.unique(_pairs(words.hashes)[words.together(2) & known[:-1] & known[1:]], return_counts=True)
-            yield pack(((pairs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64), [pairs, times.astype(np.uint32)], buckets)
+            first = np.flatnonzero(words.together(2) & known[:-1] & known[1:])
+            # Pairs with the same first word lie together, which compresses well.
+            high = np.uint64(2**64 - 2**32)
+            yield _packed((words.hashes[first] & high) | (words.hashes[first + 1] >> np.uint64(32)), words.hashes, first, 2, buckets)
+    return run
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, times = received(batches, ["u8", "u4"])
-        kinds, same = np.unique(pairs, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(kinds[np.bincount(same, times, len(kinds)) >= fewest].view(np.int64))], ["hash"])
 
-    return texts.mapInArrow(count, PACKED_SCHEMA).repartitionById(buckets, F.col("bucket")).mapInArrow(add, "hash long")
+def _longer_of(common: Broadcast):
+    """The phrases of 3 words and more in which all pairs are common."""
+    def run(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        for words in _slices(batches):
+            likely = first = np.flatnonzero(words.together(2) & _on(common.value, _pairs(words.hashes)))
+            keys = words.hashes[first]
+            for size in range(2, LONGEST_PHRASE + 1):
+                keys = mix(keys * np.uint64(3) + words.hashes[first + size - 1])
+                if size > 2:
+                    yield _packed(keys, words.hashes, first, size, buckets)
+                more = np.isin(first + size - 1, likely, assume_unique=True)
+                first, keys = first[more], keys[more]
+    return run
 
 
 def phrase_counts(documents: DataFrame, fewest: int = FEWEST_TIMES) -> tuple[DataFrame, DataFrame]:
-    """``language, phrase, n`` of all phrases of 1 to 5 words that occur ``fewest`` times, and ``language, total``: all word occurrences.
+    """Phrases of 1 to 5 words that occur ``fewest`` times, and all words.
 
-    Phrases lie within pieces of ``documents(text, lang)``: texts are cut at ``.,;:!?`` and
-    line ends. Words are what spaces and tabs separate, with A-Z in lower case.
+    The first table has ``words, n``, where ``words`` holds a hash for each word; the second
+    has ``language, word, hash, n``. Phrases lie within pieces of ``documents(text, lang)``:
+    texts are cut at ``.,;:!?`` and line ends. Words are what spaces and tabs separate, with
+    A-Z in lower case. The same word of another language has another hash.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("language"), F.col("text").cast("string").alias("text"))
-    context, schema = texts.sparkSession.sparkContext, "language string, phrase string, n long"
-
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("language", "phrase").agg(F.sum("n").alias("n"))
-
-    every = stored(summed(texts.mapInArrow(_word_counts, schema)), "words")
+    context = texts.sparkSession.sparkContext
+    counted = texts.mapInArrow(lambda batches: (w.counted() for w in _slices(batches)), "language string, word string, hash long, n long")
+    every = stored(counted.groupBy("language", "word").agg(F.min("hash").alias("hash"), F.sum("n").alias("n")), "words")
     words = every.where(F.col("n") >= fewest)
-    pairs = _common_pairs(texts, context.broadcast(_bitmap(words.mapInArrow(_word_hashes, "hash long"))), fewest)
-    common = context.broadcast(_bitmap(pairs))
+    pairs = stored(_common_phrases(texts, _pairs_of(context.broadcast(_bitmap(words))), fewest), "pairs")
+    hashed = pairs.mapInArrow(_pair_hashes, "hash long")
+    longer = _common_phrases(texts, _longer_of(context.broadcast(_bitmap(hashed))), fewest)
+    return stored(words.select(F.array("hash").alias("words"), "n").unionByName(pairs).unionByName(longer), "phrases"), every
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _slices(batches):
-            hashes = words.hashes
-            likely = first = np.flatnonzero(words.together(2) & _on(common.value, _pairs(hashes)))
-            values = hashes[first]
-            for size in range(2, LONGEST_PHRASE + 1):
-                if not len(first):
-                    break
-                values = mix(values * np.uint64(3) + hashes[first + size - 1])
-                yield words.counted(values, first, size)
-                # A longer phrase goes on with a pair that is common as well.
-                more = np.isin(first + size - 1, likely, assume_unique=True)
-                first, values = first[more], values[more]
 
-    phrases = summed(texts.mapInArrow(count, schema)).where(F.col("n") >= fewest)
-    return stored(words.unionByName(phrases), "phrases"), every.groupBy("language").agg(F.sum("n").alias("total"))
+def _pair_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column("words").flatten().to_numpy().view(np.uint64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(mix(words[:, 0] * np.uint64(3) + words[:, 1]).view(np.int64))], ["hash"])
 
 
 def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``language, words, n, parts, whole`` of phrases that come after all that they begin with.
+    """``words, n, parts, whole`` of phrases that come after all that they begin with.
 
     ``parts`` has the counts of the first 1, 2, ... words; ``whole`` tells that a phrase one
     word longer occurs as often.
     """
     def batch(rows: list[list]) -> pa.RecordBatch:
-        kinds = [pa.string(), pa.list_(pa.string()), pa.int64(), pa.list_(pa.int64()), pa.bool_()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, kinds)], ["language", "words", "n", "parts", "whole"])
+        kinds = [pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64()), pa.bool_()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, kinds)], ["words", "n", "parts", "whole"])
 
     begun: list[list] = []
     for rows in batches:
         done = []
-        for language, words, n in zip(*(rows.column(c).to_pylist() for c in ("language", "words", "n"))):
-            while begun and not (begun[-1][0] == language and begun[-1][1] == words[:len(begun[-1][1])]):
+        for words, n in zip(rows.column("words").to_pylist(), rows.column("n").to_pylist()):
+            while begun and begun[-1][0] != words[:len(begun[-1][0])]:
                 done.append(begun.pop())
-            if begun and len(words) == len(begun[-1][1]) + 1 and n == begun[-1][2]:
-                begun[-1][4] = True
-            begun.append([language, words, n, [b[2] for b in begun], False])
+            if begun and len(words) == len(begun[-1][0]) + 1 and n == begun[-1][1]:
+                begun[-1][3] = True
+            begun.append([words, n, [b[1] for b in begun], False])
         yield batch(done)
     yield batch(begun)
 
 
+def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """``phrases`` with ``language`` and ``phrase`` in place of the hashes in ``words``."""
+    one = phrases.select("words", F.posexplode("words").alias("place", "hash")).join(words.select("hash", "language", "word"), "hash")
+    texts = one.groupBy("words").agg(F.first("language").alias("language"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("spelled"))
+    return phrases.join(texts, "words").select("*", F.array_join("spelled.word", " ").alias("phrase")).drop("words", "spelled")
+
+
 def collocations(documents: DataFrame, fewest: int = FEWEST_TIMES, listed: int = LISTED_PHRASES) -> DataFrame:
     """The strongest phrases of 2 to 5 words of each language of ``documents(text, lang)``.
 
@@ -201,25 +221,25 @@ def collocations(documents: DataFrame, fewest: int = FEWEST_TIMES, listed: int =
     always occur within one longer phrase are left out. A null language is ``und``, a null
     text reads as empty, and no common phrases give no rows.
     """
-    counts, totals = phrase_counts(documents, fewest)
-    phrases = counts.select("language", F.split("phrase", " ").alias("words"), "n")
+    phrases, words = phrase_counts(documents, fewest)
+    totals = words.groupBy("language").agg(F.sum("n").alias("total"))
 
     def stream(ordered: DataFrame) -> DataFrame:
         """Phrases that begin alike meet in one partition, in order."""
-        return (ordered.repartition("language", F.col("words")[0]).sortWithinPartitions("language", "words")
-                .mapInArrow(_sides, "language string, words array<string>, n long, parts array<long>, whole boolean").where(F.size("words") > 1))
+        return (ordered.repartition(F.col("words")[0]).sortWithinPartitions("words")
+                .mapInArrow(_sides, "words array<long>, n long, parts array<long>, whole boolean").where(F.size("words") > 1))
 
     prefixes = stream(phrases)
-    suffixes = stream(phrases.withColumn("words", F.reverse("words"))).select(
-        "language", F.reverse("words").alias("words"), F.col("parts").alias("ends"), F.col("whole").alias("whole_end"))
-    both = prefixes.join(suffixes.hint("merge"), ["language", "words"]).where("not whole and not whole_end").join(F.broadcast(totals), "language")
+    suffixes = stream(phrases.withColumn("words", F.reverse("words"))).select(F.reverse("words").alias("words"), F.col("parts").alias("ends"), F.col("whole").alias("whole_end"))
+    both = prefixes.join(suffixes.hint("merge"), "words").where("not whole and not whole_end").select("words", "n", "parts", "ends")
+    both = _spelled(stored(both, "sides"), words.where(F.col("n") >= fewest)).join(F.broadcast(totals), "language")
 
     # Products can pass 64 bits. After a cut behind k words, the rest is the k-th longest ending.
     exact = lambda c: c.cast("decimal(38,0)")
     cuts = F.transform("parts", lambda l, k: F.struct(
         F.call_function("div", exact(F.lit(1000)) * F.col("n") * F.col("total"), exact(l) * F.element_at("ends", -(k + 1))).alias("score"),
         k.alias("k"), l.alias("l"), F.element_at("ends", -(k + 1)).alias("r")))
-    scored = both.select(F.col("language").alias("lang"), F.array_join("words", " ").alias("phrase"), F.col("n").alias("a"), F.array_min(cuts).alias("cut"), F.col("total").alias("n"))
+    scored = both.select(F.col("language").alias("lang"), "phrase", F.col("n").alias("a"), F.array_min(cuts).alias("cut"), F.col("total").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= listed).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
