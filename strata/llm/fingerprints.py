@@ -105,19 +105,21 @@ def _with_columns(batch: pa.RecordBatch, dropped: Iterable[str], added: dict[str
     return pa.RecordBatch.from_arrays([*map(batch.column, kept), *added.values()], [*kept, *added])
 
 
+def fingerprinted_batches(batches: Iterable[pa.RecordBatch], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """What ``fingerprinted`` does, for use inside another step over Arrow batches."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS):
+            batch = whole.slice(at, ROWS)
+            yield _with_columns(batch, columns, {new: pa.array(written(*sketches(batch.column(text))), pa.string()) for text, new in columns.items()})
+
+
 def fingerprinted(documents: DataFrame, columns: dict[str, str] = {"text": "fingerprint"}) -> DataFrame:
     """``documents`` with the fingerprint of each text column in place of the texts.
 
     ``columns`` names the text columns and those that get their fingerprints. A null text
     reads as empty. Equal texts have equal fingerprints, on any cluster and in any run.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(at, ROWS)
-                yield _with_columns(batch, columns, {new: pa.array(written(*sketches(batch.column(text))), pa.string()) for text, new in columns.items()})
-
-    return documents.mapInArrow(run, _schema(documents, columns, dict.fromkeys(columns.values(), "string")))
+    return documents.mapInArrow(lambda batches: fingerprinted_batches(batches, columns), _schema(documents, columns, dict.fromkeys(columns.values(), "string")))
 
 
 def with_likeness(documents: DataFrame, one: str, other: str, likeness_column: str, contained_column: str | None = None) -> DataFrame:
