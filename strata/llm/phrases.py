@@ -35,7 +35,7 @@ UNKNOWN_LANGUAGE = "und"
 #: Bits of the map of what is common.
 MAP_BITS = 2**27
 #: Bytes of text whose words are counted at once.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -102,20 +102,20 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _packed(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, size: int, buckets: int) -> pa.RecordBatch:
+def _packed(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, size: int, longest: int, buckets: int) -> pa.RecordBatch:
     """Distinct phrases of ``size`` words, known by their keys, with their words' hashes and their number, by bucket."""
     _, at, times = np.unique(keys, return_index=True, return_counts=True)
-    words = [hashes[first[at] + k] if k < size else np.zeros(len(at), np.uint64) for k in range(LONGEST_PHRASE)]
+    words = [hashes[first[at] + k] if k < size else np.zeros(len(at), np.uint64) for k in range(longest)]
     bucket = (mix(keys[at]) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     return pack(bucket.astype(np.int64), [*words, times.astype(np.uint32)], buckets)
 
 
-def _common_phrases(texts: DataFrame, count, fewest: int) -> DataFrame:
+def _common_phrases(texts: DataFrame, count, longest: int, fewest: int) -> DataFrame:
     """``words, n`` of the packed phrases of ``count`` that occur ``fewest`` times; ``words`` holds their words' hashes."""
     buckets = shuffle_partitions(texts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *words, times = received(batches, [*["u8"] * LONGEST_PHRASE, "u4"])
+        *words, times = received(batches, [*["u8"] * longest, "u4"])
         key = np.zeros(len(times), np.uint64)
         for column in words:
             key = mix(key * np.uint64(3) + column)
@@ -138,7 +138,7 @@ def _pairs_of(common: Broadcast):
             first = np.flatnonzero(words.together(2) & known[:-1] & known[1:])
             # Pairs with the same first word lie together, which compresses well.
             high = np.uint64(2**64 - 2**32)
-            yield _packed((words.hashes[first] & high) | (words.hashes[first + 1] >> np.uint64(32)), words.hashes, first, 2, buckets)
+            yield _packed((words.hashes[first] & high) | (words.hashes[first + 1] >> np.uint64(32)), words.hashes, first, 2, 2, buckets)
     return run
 
 
@@ -151,7 +151,7 @@ def _longer_of(common: Broadcast):
             for size in range(2, LONGEST_PHRASE + 1):
                 keys = mix(keys * np.uint64(3) + words.hashes[first + size - 1])
                 if size > 2:
-                    yield _packed(keys, words.hashes, first, size, buckets)
+                    yield _packed(keys, words.hashes, first, size, LONGEST_PHRASE, buckets)
                 more = np.isin(first + size - 1, likely, assume_unique=True)
                 first, keys = first[more], keys[more]
     return run
@@ -170,9 +170,9 @@ def phrase_counts(documents: DataFrame, fewest: int = FEWEST_TIMES) -> tuple[Dat
     counted = texts.mapInArrow(lambda batches: (w.counted() for w in _slices(batches)), "language string, word string, hash long, n long")
     every = stored(counted.groupBy("language", "word").agg(F.min("hash").alias("hash"), F.sum("n").alias("n")), "words")
     words = every.where(F.col("n") >= fewest)
-    pairs = stored(_common_phrases(texts, _pairs_of(context.broadcast(_bitmap(words))), fewest), "pairs")
+    pairs = stored(_common_phrases(texts, _pairs_of(context.broadcast(_bitmap(words))), 2, fewest), "pairs")
     hashed = pairs.mapInArrow(_pair_hashes, "hash long")
-    longer = _common_phrases(texts, _longer_of(context.broadcast(_bitmap(hashed))), fewest)
+    longer = _common_phrases(texts, _longer_of(context.broadcast(_bitmap(hashed))), LONGEST_PHRASE, fewest)
     return stored(words.select(F.array("hash").alias("words"), "n").unionByName(pairs).unionByName(longer), "phrases"), every
 
 
