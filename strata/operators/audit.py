@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import rules
-from strata.operators import changelog
+from strata.operators import changelog, layers
 
 LATENCY_LIMIT_SECONDS = 3600
 
@@ -137,3 +137,28 @@ def reconcile_counts(layered: DataFrame, unified: DataFrame, date_col: str = "me
     ur = F.coalesce("unified_rows", F.lit(0)).cast("long")
     return j.select(F.coalesce(F.col(date_col), F.col("_d")).alias(date_col),
                     lr.alias("layered_rows"), ur.alias("unified_rows"), (lr == ur).alias("matches"))
+
+
+def design_gaps(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Dates and city levels in which the layered and the unified design count different orders.
+
+    The layered design counts every current order, the unified one only those with a
+    positive amount and a current user.  Each row gives both designs' orders, revenue and
+    top category, and how many orders are missing for which reason.
+    """
+    valid, known = F.col("total_amount") > 0, F.col("city_level").isNotNull()
+    joined = layers.with_city_level(orders.select("user_id", "total_amount", "order_time", "product_category"), users, "left")
+    amount = F.col("total_amount")
+    by_code = joined.groupBy(rules.date_string("order_time").alias("metric_date"), "city_level", rules.category_code("product_category").alias("code")).agg(
+        F.count(F.lit(1)).alias("layered"), F.count_if(valid & known).alias("unified"), F.sum(amount).alias("layered_sum"),
+        F.sum(F.when(valid & known, amount)).alias("unified_sum"), F.count_if(amount <= 0).alias("invalid"), F.count_if(valid & ~known).alias("unmatched"))
+
+    def top(design: str):
+        return F.min_by("code", F.when(F.col(design) > 0, F.struct(-F.col(design), "code"))).alias(f"{design}_top_category")
+
+    def revenue(design: str):
+        return F.coalesce(F.sum(f"{design}_sum"), F.lit(0)).cast("decimal(20,2)").alias(f"{design}_revenue")
+
+    return by_code.groupBy("metric_date", "city_level").agg(
+        F.sum("layered").alias("layered_orders"), F.sum("unified").alias("unified_orders"), revenue("layered"), revenue("unified"), top("layered"), top("unified"),
+        F.sum("invalid").alias("invalid_orders"), F.sum("unmatched").alias("unmatched_orders")).where("layered_orders <> unified_orders")

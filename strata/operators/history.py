@@ -71,6 +71,28 @@ def revenue_restatements(changes: DataFrame) -> DataFrame:
             .where("revenue_change <> 0 or order_change <> 0"))
 
 
+def version_spans(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Every version of a table's rows with the time span in which it was valid.
+
+    ``valid_from`` is the version's commit; ``valid_to`` the earliest commit of any newer
+    one, or NULL while it is current.  A delete ends the span before it and gives no row,
+    and versions that were never the newest are left out.  Spans of a key don't overlap,
+    so a moment of the past is a filter (:func:`rows_at`), with no shuffle.
+    """
+    newer = Window.partitionBy(key).orderBy(F.desc("_seq")).rowsBetween(Window.unboundedPreceding, -1)
+    return (changes.select(*columns, "_op", "_seq", F.col("_ts").alias("valid_from"))
+            .withColumn("valid_to", F.min("valid_from").over(newer))
+            # Of copies, only one keeps a span that is not empty.
+            .where("(valid_to is null or valid_from < valid_to) and _op <> 'd'")
+            .select(*columns, "_seq", "valid_from", "valid_to"))
+
+
+def rows_at(history: DataFrame, moment: str) -> DataFrame:
+    """The table as it stood at ``moment``, from its stored version spans."""
+    then = rules.ts_literal(moment)
+    return history.where((F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then))).drop("valid_from", "valid_to")
+
+
 def orders_at_purchase(orders: DataFrame, user_changes: DataFrame) -> DataFrame:
     """Each order with its user as known at ``order_time``; unknown or deleted users give NULLs.
 

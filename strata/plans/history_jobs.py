@@ -8,9 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata import schemas as S
 from strata.operators import history
 from strata.plans.common import AS_OF, current_orders, current_users, current_valid_orders, order_changes, user_changes
 from strata.plans.layered_jobs import _CURRENT, CATEGORY_CODE_SQL, CITY_LEVEL_SQL
+from strata.session import new_run_dir
+from strata.sources.tables import write_parquet
+
+TABLE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_cdc),
+v AS (SELECT *, min(_ts) OVER (PARTITION BY order_id ORDER BY _seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to FROM d)
+SELECT order_id, user_id, product_name, product_category, quantity, unit_price, total_amount, order_status, order_time,
+       updated_at, _seq, _ts AS valid_from, valid_to
+FROM v WHERE _op <> 'd' AND (valid_to IS NULL OR valid_to > _ts)
+"""
 
 FULFILMENT_REPORT_SQL = """
 WITH s AS (SELECT order_id, min(_seq) AS first_seq, arg_min(_ts, _seq) AS start FROM order_cdc WHERE _op = 'c' GROUP BY order_id),
@@ -90,3 +101,12 @@ def user_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order features of every current user at the end of the captured period, for models."""
     orders = current_orders(spark, tables_dir, ["user_id", "product_category", "total_amount", "order_status", "order_time"])
     return history.user_order_features(current_users(spark, tables_dir, ["user_id"]), orders, AS_OF)
+
+
+def table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the versions of the orders and users tables with their time spans, so that any past moment is a filter."""
+    path = new_run_dir(spark, "table_history")
+    for name, changes, key, columns in (("orders", order_changes(spark, tables_dir), S.ORDER_KEY, S.ORDER_COLUMNS),
+                                        ("users", user_changes(spark, tables_dir), S.USER_KEY, S.USER_COLUMNS)):
+        write_parquet(history.version_spans(changes, key, columns), f"{path}/{name}")
+    return spark.read.parquet(f"{path}/orders")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions import rules
-from strata.operators import layers, metrics
+from strata.operators import audit, layers, metrics
 from strata.plans.common import AS_OF, current_orders, current_users, current_valid_orders, materialize
 from strata.plans.layered_jobs import (_ADS, _CURRENT, _DWS_ROWS, CATEGORY_CODE_SQL, CITY_LEVEL_SQL,
                                        USER_DERIVED_SQL, WEEKEND_SQL, _round_mean_sql)
@@ -170,6 +170,24 @@ WITH {_CURRENT}
 SELECT o.order_id, o.user_id, {CITY_LEVEL_SQL} AS city_level FROM vo o JOIN cu u ON o.user_id = u.user_id
 """
 
+DESIGN_GAPS_SQL = f"""
+WITH {_CURRENT},
+j AS (SELECT strftime(o.order_time, '%Y-%m-%d') AS metric_date, CASE WHEN u.user_id IS NOT NULL THEN {CITY_LEVEL_SQL} END AS city_level,
+             {CATEGORY_CODE_SQL} AS code, o.total_amount AS amount, o.total_amount > 0 AS valid, u.user_id IS NOT NULL AS known
+      FROM co o LEFT JOIN cu u ON o.user_id = u.user_id),
+c AS (SELECT metric_date, city_level, code, count(*) AS l, count(*) FILTER (WHERE valid AND known) AS n FROM j GROUP BY ALL),
+t AS (SELECT metric_date, city_level, first(code ORDER BY l DESC, code) AS layered_top,
+             first(code ORDER BY n DESC, code) FILTER (WHERE n > 0) AS unified_top FROM c GROUP BY ALL)
+SELECT j.metric_date, j.city_level, count(*) AS layered_orders, count(*) FILTER (WHERE valid AND known) AS unified_orders,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS layered_revenue,
+       CAST(coalesce(sum(amount) FILTER (WHERE valid AND known), 0) AS DECIMAL(20,2)) AS unified_revenue,
+       first(layered_top) AS layered_top_category, first(unified_top) AS unified_top_category,
+       count(*) FILTER (WHERE NOT valid) AS invalid_orders, count(*) FILTER (WHERE valid AND NOT known) AS unmatched_orders
+FROM j JOIN t ON j.metric_date IS NOT DISTINCT FROM t.metric_date AND j.city_level IS NOT DISTINCT FROM t.city_level
+GROUP BY j.metric_date, j.city_level
+HAVING count(*) <> count(*) FILTER (WHERE valid AND known)
+"""
+
 RECONCILED_LAYERS_SQL = f"""
 WITH {_CURRENT}, {_DWS_ROWS}, {_ADS}, {_VIEW_DWS}, {_VIEW_ADS},
 l AS (SELECT metric_date, count(*) AS n FROM a GROUP BY ALL),
@@ -268,3 +286,9 @@ def orders_with_level_matched(spark: SparkSession, tables_dir: str) -> DataFrame
     """Valid current orders with their user's city level; orders without a user drop out."""
     return layers.orders_with_level_matched(current_orders(spark, tables_dir, SUMMARY_ORDER_COLUMNS),
                                             current_users(spark, tables_dir, ["city"]))
+
+
+def design_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates and city levels whose metrics would change with the unified design, and the orders that cause it."""
+    orders = current_orders(spark, tables_dir, ["user_id", "total_amount", "order_time", "product_category"])
+    return audit.design_gaps(orders, current_users(spark, tables_dir, ["city"]))

@@ -74,6 +74,8 @@ CASES = [
     (hj.revenue_restatements, hj.REVENUE_RESTATEMENTS_SQL),
     (hj.orders_at_purchase, hj.ORDERS_AT_PURCHASE_SQL),
     (hj.user_order_features, hj.USER_ORDER_FEATURES_SQL),
+    (hj.table_history, hj.TABLE_HISTORY_SQL),
+    (uj.design_gap_report, uj.DESIGN_GAPS_SQL),
 ]
 
 
