@@ -131,6 +131,27 @@ def dwd_users(users: DataFrame, as_of=None) -> DataFrame:
 
 # --- rankings ---------------------------------------------------------------------
 
+#: Amounts are ranked in bands of this width: some 10,000 prices in each.
+RANK_BAND = 100
+
+def rank_table(counts: DataFrame, group_cols: list[str], name: str, amount: str = "total_amount") -> DataFrame:
+    """``name`` = 1 + the rows with a larger amount, for each group and amount of ``counts`` (rows in ``_n``).
+
+    A prefix sum in two steps: rows are summed per band of amounts, then within each band.
+    So several tasks rank one group, and none sees more than a band's amounts or a group's
+    bands.  Keys are prefixed ``_k_``.
+    """
+    banded = counts.select(*group_cols, amount, "_n", F.floor(F.col(amount) / RANK_BAND).alias("_band"))
+    above = Window.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = (banded.groupBy(*group_cols, "_band").agg(F.sum("_n").alias("_n"))
+             .select(*[F.col(k).alias("_b_" + k) for k in (*group_cols, "_band")],
+                     F.coalesce(F.sum("_n").over(above.partitionBy(*group_cols)), F.lit(0)).alias("_before")))
+    within = Window.partitionBy(*group_cols, "_band").orderBy(F.desc(amount)).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = banded.withColumn("_inside", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    return (ranked.join(bands, [ranked[k].eqNullSafe(bands["_b_" + k]) for k in (*group_cols, "_band")])
+            .select(*[F.col(k).alias("_k_" + k) for k in (*group_cols, amount)], (F.col("_before") + F.col("_inside") + 1).cast("int").alias(name)))
+
+
 def amount_rank(rows: DataFrame, group_cols: list[str], name: str,
                 amount: str = "total_amount") -> DataFrame:
     """Add ``name`` = 1 + the number of rows in the same group with a strictly larger amount.
@@ -143,10 +164,7 @@ def amount_rank(rows: DataFrame, group_cols: list[str], name: str,
     """
     keys = group_cols + [amount]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    above = (Window.partitionBy(*group_cols).orderBy(F.col(amount).desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(*[F.col(k).alias("_k_" + k) for k in keys],
-                          (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
+    ranks = rank_table(counts, group_cols, name, amount)
     cond = [rows[k].eqNullSafe(ranks["_k_" + k]) for k in keys]
     return rows.join(ranks, cond, "left").drop(*["_k_" + k for k in keys])
 
@@ -164,10 +182,7 @@ def amount_ranks(rows: DataFrame, ranks: dict[str, list[str]], amount: str = "to
     for name, group_cols in ranks.items():
         keys = group_cols + [amount]
         rolled = counts.groupBy(*keys).agg(F.sum("_n").alias("_n"))
-        above = (Window.partitionBy(*group_cols).orderBy(F.col(amount).desc())
-                 .rowsBetween(Window.unboundedPreceding, -1))
-        ranked = rolled.select(*[F.col(k).alias("_k_" + k) for k in keys],
-                               (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
+        ranked = rank_table(rolled, group_cols, name, amount)
         table = table.join(ranked, [table[k].eqNullSafe(ranked["_k_" + k]) for k in keys], "left") \
             .drop(*["_k_" + k for k in keys])
     table = table.select(*[F.col(k).alias("_k_" + k) for k in finest], *ranks)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from strata.operators import layers
 
 
@@ -41,3 +43,20 @@ def test_combined_ranks_equal_separate_ranks(spark):
     separate = layers.category_order_rank(layers.daily_order_rank(df))
     key = lambda d: sorted(tuple(r) for r in d.select("order_id", "daily_order_rank", "category_order_rank").collect())
     assert key(both) == key(separate)
+
+
+def test_several_tasks_rank_a_single_day(spark):
+    rnd = random.Random(8)
+    amounts = [Decimal(rnd.randrange(1, 500_000)) / 100 for _ in range(3000)] * 2
+    rows = spark.createDataFrame([("d", a) for a in amounts], "order_date string, total_amount decimal(10,2)")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = rows.groupBy("order_date", "total_amount").agg(F.count("*").alias("_n"))
+        found = layers.rank_table(counts, ["order_date"], "place").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len({r.task for r in found}) > 4
+    ordered = sorted(amounts, reverse=True)
+    assert all(r.place == 1 + ordered.index(r._k_total_amount) for r in found)
