@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from strata.llm import embedding_groups, quality, toxicity
+from strata.llm import byte_model, embedding_groups, quality, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,11 @@ def test_embedding_groups_equal_brute_force(spark):
 
 def rows_by(rows, key):
     return next(v for i, v in rows if i == key)
+
+
+def test_scores_do_not_depend_on_how_texts_are_grouped(spark):
+    rows = [(i, " ".join(f"word{(i * k) % 37}" for k in range(1, 12 + i % 9))) for i in range(120)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = [{r.doc_id: r.score for r in byte_model.scored_documents(documents.repartition(n), "doc_id % 5 = 1").collect()} for n in (1, 7, 120)]
+    assert scores[0].keys() == scores[1].keys()
+    assert all(scores[0][i] == pytest.approx(scores[1][i]) == pytest.approx(scores[2][i]) for i in scores[0])
