@@ -59,6 +59,20 @@ def _summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def summary_members(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """The layered summary's counts per group and user.
+
+    They can be added and taken away, so a stored summary follows from changes
+    alone; a group's distinct users are its members with a user id.
+    """
+    return _summary_rows(orders, users, "left").groupBy(*DWS_KEYS, "user_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
+        F.count("total_amount").alias("_n_amount"),
+        F.count_if("_weekend").alias("weekend_orders"),
+    )
+
+
 def dws_order_summary(orders: DataFrame, users: DataFrame, as_of=None) -> DataFrame:
     """Layered daily summary by date, city level and category code.
 
@@ -66,11 +80,16 @@ def dws_order_summary(orders: DataFrame, users: DataFrame, as_of=None) -> DataFr
     gets a NULL level, which forms its own group.  ``avg_amount`` is narrowed
     to two decimals.
     """
-    s = _summary(_summary_rows(orders, users, "left"))
-    return s.select(
+    return summary_columns(_summary(_summary_rows(orders, users, "left")), as_of)
+
+
+def summary_columns(totals: DataFrame, as_of=None) -> DataFrame:
+    """The layered summary's columns from each group's totals; no amounts give a NULL total and mean."""
+    total = F.when(F.col("_n_amount") > 0, F.col("total_amount"))
+    return totals.select(
         *DWS_KEYS, "order_count",
-        F.col("total_amount").cast("decimal(20,2)").alias("total_amount"),
-        rules.round_mean(F.col("total_amount"), F.col("_n_amount"), 2).alias("avg_amount"),
+        total.cast("decimal(20,2)").alias("total_amount"),
+        rules.round_mean(total, F.col("_n_amount"), 2).alias("avg_amount"),
         "unique_users", "weekend_orders",
         rules.processing_time(as_of).alias("stat_time"),
     )

@@ -10,11 +10,14 @@ affects (``foreachBatch``):
 1. The batch's distinct changes are appended to the order and user logs
    (versioned by ``_seq``), in the batch's own folder, so a replay is safe.
 2. Affected orders are those that changed plus all orders of users that
-   changed; affected summary slices (date, category code) and dates come from
-   both the old and the new version of those orders.
-3. The batch operators recompute exactly those keys, slices and dates, and
-   the results replace them in versioned keyed tables (version = batch id);
-   keys and groups that vanished get tombstones.
+   changed.  The logs are bucketed by key, and a list of each user's orders by
+   user, so a batch reads only the buckets of what it affects.
+3. The batch operators recompute exactly those orders, and the results replace
+   them in versioned keyed tables (version = batch id); keys and groups that
+   vanished get tombstones.
+4. The daily summary adds up what the affected orders count now and takes away
+   what they counted before.  Counts per group and user keep its distinct users
+   exact.  Ranks in the lake tables are recomputed for the affected dates.
 
 A late or repeated change can never revive an older version: current state
 is always the greatest ``_seq`` per key, and tombstones are kept.  All state
@@ -40,6 +43,10 @@ from strata.sources.tables import write_parquet
 from strata.streaming import sources as stream_sources
 
 ALL_OUTPUTS = frozenset({"dwd", "wide", "serving", "dws", "ads", "lake"})
+# Outputs that join orders to their users.
+JOINED_OUTPUTS = frozenset({"wide", "serving", "dws", "ads"})
+# Folders per batch of the state tables that are read by key; more of them let a batch of a larger table read less.
+BUCKETS = 32
 # A fixed clock for deriving table schemas from the operators.
 _EPOCH = "2000-01-01 00:00:00"
 
@@ -71,8 +78,10 @@ class WarehouseMaintainer:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, outputs=ALL_OUTPUTS, today=None,
-                 serving_sink=None, snapshot_every: int = 20, audit: bool = False):
+                 serving_sink=None, snapshot_every: int = 20, audit: bool = False, buckets: int = BUCKETS):
         self.spark = spark
+        # Fixed for the life of a state folder.
+        self.buckets = buckets
         # With ``audit``, every batch also records its size and commit-to-processing lag.
         self.audit = audit
         # Every ``snapshot_every`` batches the state tables get a snapshot, so reads
@@ -88,8 +97,8 @@ class WarehouseMaintainer:
     # -- state tables, each built on first use ------------------------------------
     # Their schemas come from the operators themselves, applied to empty frames.
 
-    def _table(self, name: str, keys: list[str], schema: T.StructType) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.state_dir}/{name}", keys, _nullable(schema))
+    def _table(self, name: str, keys: list[str], schema: T.StructType, buckets: int = 0) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.state_dir}/{name}", keys, _nullable(schema), buckets)
 
     @cached_property
     def _empty_orders(self) -> DataFrame:
@@ -109,11 +118,17 @@ class WarehouseMaintainer:
 
     @cached_property
     def order_log(self) -> VersionedTable:
-        return self._table("order_log", [S.ORDER_KEY], S.ORDER_CHANGES)
+        return self._table("order_log", [S.ORDER_KEY], S.ORDER_CHANGES, self.buckets)
 
     @cached_property
     def user_log(self) -> VersionedTable:
-        return self._table("user_log", [S.USER_KEY], S.USER_CHANGES)
+        return self._table("user_log", [S.USER_KEY], S.USER_CHANGES, self.buckets)
+
+    @cached_property
+    def user_orders(self) -> VersionedTable:
+        """Every order that a user has or once had."""
+        keys = [S.USER_KEY, S.ORDER_KEY]
+        return self._table("user_orders", keys, self._empty_orders.select(*keys).schema, self.buckets)
 
     @cached_property
     def dwd(self) -> VersionedTable:
@@ -131,6 +146,18 @@ class WarehouseMaintainer:
     def dws(self) -> VersionedTable:
         return self._table("dws_order_summary", metrics.DWS_KEYS, self._empty_dws.schema)
 
+    @cached_property
+    def dws_members(self) -> VersionedTable:
+        """The daily summary's counts per group and user."""
+        return self._table("dws_members", [S.USER_KEY, *metrics.DWS_KEYS],
+                           metrics.summary_members(self._empty_orders, self._empty_users).schema, self.buckets)
+
+    @cached_property
+    def dws_totals(self) -> VersionedTable:
+        """The daily summary's counts per group, before means are taken."""
+        counts = metrics.summary_members(self._empty_orders, self._empty_users).drop(S.USER_KEY)
+        return self._table("dws_totals", metrics.DWS_KEYS, counts.withColumn("unique_users", F.lit(0).cast("long")).schema)
+
     @cached_property
     def ads(self) -> VersionedTable:
         return self._table("ads_business_metrics", metrics.ADS_KEYS,
@@ -226,8 +253,12 @@ class WarehouseMaintainer:
                             ("dws", self.dws), ("ads", self.ads)):
             if name in self.outputs:
                 tables.append(table)
+        if "dws" in self.outputs:
+            tables += [self.dws_members, self.dws_totals]
         if "lake" in self.outputs:
             tables += [self.lake_orders, self.lake_users]
+        if self.outputs & JOINED_OUTPUTS:
+            tables.append(self.user_orders)
         return tables
 
     def _detail(self, oc: DataFrame, batch_id: int, now: str) -> None:
@@ -240,41 +271,55 @@ class WarehouseMaintainer:
     def _derived(self, oc: DataFrame, uc: DataFrame, batch_id: int, now: str) -> None:
         changed_orders = oc.select(S.ORDER_KEY).distinct()
         changed_users = uc.select(S.USER_KEY).distinct()
-        # Current state is read once per batch and reused by every step below.
-        cur_orders = self.order_log.current().persist()
-        cur_users = self.user_log.current().persist()
         # Before the first stored batch every key is affected: recompute in bulk,
         # with no affected-key joins and no tombstones (nothing was stored to remove).
         bulk = not any(b < batch_id for b in self.order_log.batch_ids() | self.user_log.batch_ids())
-        prev_orders = self.order_log.current(before_batch=batch_id)
-        affected = None
-        if not bulk:
-            affected = (changed_orders
-                        .unionByName(cur_orders.join(changed_users, S.USER_KEY, "left_semi").select(S.ORDER_KEY))
-                        .unionByName(prev_orders.join(changed_users, S.USER_KEY, "left_semi").select(S.ORDER_KEY))
-                        .distinct().persist())
+        whole = bulk or "lake" in self.outputs
+        if whole:
+            cur_orders = self.order_log.current().persist()
+            cur_users = self.user_log.current().persist()
         try:
-            if self.outputs & {"wide", "serving"}:
-                self._wide(affected, cur_orders, cur_users, batch_id, now)
-            if "dws" in self.outputs:
-                self._summaries(affected, cur_orders, prev_orders, cur_users, batch_id, now)
+            if self.outputs & JOINED_OUTPUTS:
+                owned = oc.where(F.col(S.USER_KEY).isNotNull()).select(S.USER_KEY, S.ORDER_KEY).distinct()
+                self.user_orders.write(self._versioned(owned, batch_id, None), batch_id, now)
+                if bulk:
+                    self._joined(None, cur_orders, cur_users, batch_id, now)
+                else:
+                    self._joined_affected(changed_orders, changed_users, batch_id, now)
             if "lake" in self.outputs:
                 self._lake(None if bulk else changed_orders, None if bulk else changed_users,
-                           cur_orders, prev_orders, cur_users, batch_id, now)
+                           cur_orders, self.order_log.current(before_batch=batch_id), cur_users, batch_id, now)
         finally:
-            if affected is not None:
-                affected.unpersist()
-            cur_orders.unpersist()
-            cur_users.unpersist()
+            if whole:
+                cur_orders.unpersist()
+                cur_users.unpersist()
+
+    def _joined_affected(self, changed_orders, changed_users, batch_id, now) -> None:
+        """The joined outputs of the changed orders and of all orders of the changed users."""
+        # Orders that have left a user are listed too; they come out unchanged.
+        affected = (changed_orders.unionByName(self.user_orders.rows_for(changed_users).select(S.ORDER_KEY))
+                    .distinct().persist())
+        orders = self.order_log.rows_for(affected).persist()
+        users = self.user_log.rows_for(orders.select(S.USER_KEY).distinct()).persist()
+        try:
+            self._joined(affected, orders, users, batch_id, now)
+        finally:
+            for frame in (users, orders, affected):
+                frame.unpersist()
+
+    def _joined(self, affected, orders, users, batch_id, now) -> None:
+        if self.outputs & {"wide", "serving"}:
+            self._wide(affected, orders, users, batch_id, now)
+        if "dws" in self.outputs:
+            self._summaries(affected, orders, users, batch_id, now)
 
     @staticmethod
     def _versioned(rows: DataFrame, batch_id: int, gone: DataFrame | None) -> DataFrame:
         live = rows.withColumn("_version", F.lit(batch_id).cast("long")).withColumn("_deleted", F.lit(False))
         return live if gone is None else live.unionByName(gone, allowMissingColumns=True)
 
-    def _wide(self, affected, cur_orders, cur_users, batch_id, now) -> None:
-        orders = cur_orders if affected is None else cur_orders.join(affected, S.ORDER_KEY, "left_semi")
-        wide = layers.orders_wide(orders, cur_users, now).persist()
+    def _wide(self, affected, orders, users, batch_id, now) -> None:
+        wide = layers.orders_wide(orders, users, now).persist()
         try:
             gone = None
             if affected is not None:
@@ -292,35 +337,45 @@ class WarehouseMaintainer:
         finally:
             wide.unpersist()
 
-    def _summaries(self, affected, cur_orders, prev_orders, cur_users, batch_id, now) -> None:
-        if affected is None:
-            self.dws.write(self._versioned(metrics.dws_order_summary(cur_orders, cur_users, now), batch_id, None),
-                           batch_id, now)
-            if "ads" in self.outputs:
-                self._metrics(None, batch_id, now)
-            return
-        slice_cols = ["stat_date", "product_category_code"]
-
-        def with_slice(orders: DataFrame) -> DataFrame:
-            return (orders.withColumn("stat_date", rules.date_string("order_time"))
-                    .withColumn("product_category_code", rules.category_code("product_category")))
-
-        slices = (with_slice(cur_orders.join(affected, S.ORDER_KEY, "left_semi")).select(*slice_cols)
-                  .unionByName(with_slice(prev_orders.join(affected, S.ORDER_KEY, "left_semi")).select(*slice_cols))
-                  .distinct().persist())
+    def _summaries(self, affected, orders, users, batch_id, now) -> None:
+        counts = ["order_count", "total_amount", "_n_amount", "weekend_orders"]
+        member = [S.USER_KEY, *metrics.DWS_KEYS]
+        change = metrics.summary_members(orders, users)
+        if affected is not None:
+            old_orders = self.order_log.rows_for(affected, before_batch=batch_id).persist()
+            old_users = self.user_log.rows_for(old_orders.select(S.USER_KEY).distinct(), before_batch=batch_id)
+            gone = metrics.summary_members(old_orders, old_users).select(*member, *[(-F.col(c)).alias(c) for c in counts])
+            change = (change.unionByName(gone).groupBy(*member).agg(*[F.sum(c).alias(c) for c in counts])
+                      .where(" or ".join(f"{c} <> 0" for c in counts)).persist())
+        # Each changed member with its change (``d_``) and its new counts.
+        known = self.dws_members.rows_for(change.select(*member), before_batch=batch_id)
+        members = (change.select(*member, *counts, *[F.col(c).alias(f"d_{c}") for c in counts])
+                   .unionByName(known.select(*member, *counts, *[F.lit(0).alias(f"d_{c}") for c in counts]))
+                   .groupBy(*member).agg(*[F.sum(c).alias(c) for c in counts + [f"d_{c}" for c in counts]]).persist())
         try:
-            sliced = with_slice(cur_orders)
-            in_slices = sliced.join(slices, _null_safe(sliced, slices, slice_cols), "left_semi")
-            fresh = metrics.dws_order_summary(in_slices, cur_users, now).persist()
-            old = self.dws.current(before_batch=batch_id)
-            old = old.join(slices, _null_safe(old, slices, slice_cols), "left_semi")
-            gone = old.join(fresh, _null_safe(old, fresh, metrics.DWS_KEYS), "left_anti").select(*metrics.DWS_KEYS)
-            self.dws.write(self._versioned(fresh, batch_id, VersionedTable.tombstones(gone, batch_id)), batch_id, now)
-            fresh.unpersist()
-            if "ads" in self.outputs:
-                self._metrics(slices.select("stat_date").distinct(), batch_id, now)
+            version = F.lit(batch_id).alias("_version")
+            empty = (F.col("order_count") == 0).alias("_deleted")
+            self.dws_members.write(members.select(*member, *counts, version, empty), batch_id, now)
+            is_user = F.col(S.USER_KEY).isNotNull()
+            was, stays = F.col("order_count") > F.col("d_order_count"), F.col("order_count") > 0
+            groups = members.groupBy(*metrics.DWS_KEYS).agg(
+                *[F.sum(f"d_{c}").alias(c) for c in counts],
+                (F.count_if(is_user & stays) - F.count_if(is_user & was)).alias("unique_users"))
+            counts = [*counts, "unique_users"]
+            before = self.dws_totals.rows_for(groups.select(*metrics.DWS_KEYS), before_batch=batch_id)
+            totals = groups.unionByName(before).groupBy(*metrics.DWS_KEYS).agg(*[F.sum(c).alias(c) for c in counts])
+            self.dws_totals.write(totals.select("*", version, empty), batch_id, now)
         finally:
-            slices.unpersist()
+            members.unpersist()
+            change.unpersist()
+            if affected is not None:
+                old_orders.unpersist()
+        stored = self.dws_totals.batch_rows(batch_id)
+        fresh = metrics.summary_columns(stored.where(~F.col("_deleted")), now)
+        gone = VersionedTable.tombstones(stored.where("_deleted").select(*metrics.DWS_KEYS), batch_id)
+        self.dws.write(self._versioned(fresh, batch_id, gone), batch_id, now)
+        if "ads" in self.outputs:
+            self._metrics(None if affected is None else stored.select("stat_date").distinct(), batch_id, now)
 
     def _metrics(self, dates: DataFrame | None, batch_id: int, now: str) -> None:
         dws = self.dws.current()
