@@ -4,11 +4,14 @@ Numbers, units after them and names inside sentences become typed placeholders.
 Runs of eight template words of every document are joined by hash with those of the
 benchmark. The values behind the placeholders are then compared: a document repeats
 an item word for word, or with other values put in consistently, or not at all.
+An item of which little but placeholders would be left, such as a question in title
+case, is searched by its own words instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ UNITS = ("%", "percent", "mm", "cm", "m", "km", "meters", "metres", "kilometers"
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "cents", "dollars", "euros", "usd", "eur", "degrees", "mph", "km/h")
 
 _NUMBER, _UNIT, _NAME = (np.uint64(x) for x in (0xA1, 0xA2, 0xA3))
+#: Keeps the hashes of literal windows apart from those of templates.
+_LITERAL = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _flags(characters: str) -> np.ndarray:
@@ -72,13 +77,18 @@ class Template:
         self.filled = number | unit | name
         self.words = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, self.values)))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, document and first word of each window of ``size`` words that is not mostly placeholders."""
-        hashes, runs = ngram_hashes(self.words, self.bounds, size)
+    def windows(self, size: int, literal: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, document and first word of each window of ``size`` words.
+
+        Template windows that are mostly placeholders are left out; ``literal`` gives all windows, without placeholders.
+        """
+        hashes, runs = ngram_hashes(self.values if literal else self.words, self.bounds, size)
         document = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
         first = np.arange(len(hashes)) - runs[document] + self.bounds[document]
         filled = np.concatenate([[0], np.cumsum(self.filled)])
         whole = first + size <= self.bounds[document + 1]
+        if literal:
+            return hashes[whole] ^ _LITERAL, document[whole], first[whole]
         some = np.flatnonzero(whole & (2 * (filled[np.minimum(first + size, len(filled) - 1)] - filled[first]) <= size))
         return hashes[some], document[some], first[some]
 
@@ -87,27 +97,44 @@ class Template:
         return self.values[first:first + size][self.filled[first:first + size]].view(np.int64).tolist()
 
 
-_FOUND = "id long, row long, size int, window long, place long, slots array<long>"
-_FOUND_SCHEMA = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("size", pa.int32()), ("window", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.int64()))])
+_FOUND = "id long, row long, size int, literal boolean, window long, place long, slots array<long>"
+_FOUND_SCHEMA = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("size", pa.int32()), ("literal", pa.bool_()), ("window", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.int64()))])
+
+
+def _own_windows(template: Template) -> Iterator[tuple]:
+    """Windows of each text's own size: of its template, or of its words where the template has none."""
+    sizes = np.minimum(np.diff(template.bounds), WINDOW_WORDS)
+    found = np.zeros(len(sizes), bool)
+    for literal in (False, True):
+        for size in range(LEAST_WORDS, WINDOW_WORDS + 1):
+            hashes, document, first = template.windows(size, literal)
+            yield size, literal, hashes, document, first, (sizes[document] == size) & ~(found[document] & literal)
+            if not literal:
+                found[document[sizes[document] == size]] = True
+
+
+def _wanted_windows(template: Template, kinds: list[tuple[int, bool]], wanted) -> Iterator[tuple]:
+    """Windows of the given sizes and kinds that are ``wanted``."""
+    for size, literal in kinds:
+        hashes, document, first = template.windows(size, literal)
+        yield size, literal, hashes, document, first, wanted.value.find(hashes)[0]
 
 
-def _window_rows(texts: DataFrame, sizes: list[int] | None, wanted=None) -> DataFrame:
-    """Windows of ``texts(id, row, text)``: of each text's own size, or those of the given sizes that are ``wanted``."""
+def _window_rows(texts: DataFrame, select) -> DataFrame:
+    """The windows of ``texts(id, row, text)`` that ``select`` picks from their templates."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("id"), batch.column("row").to_numpy()
             for part in text_slices(batch.column("text")):
                 template = Template(part)
-                words = np.diff(template.bounds)
-                for size in sizes or range(LEAST_WORDS, WINDOW_WORDS + 1):
-                    hashes, document, first = template.windows(size)
-                    keep = wanted.value.find(hashes)[0] if wanted else np.minimum(words[document], WINDOW_WORDS) == size
+                for size, literal, hashes, document, first, keep in select(template):
                     hashes, document, first = hashes[keep], document[keep], first[keep]
                     if len(hashes):
+                        slots = [[] if literal else template.slots(f, size) for f in first.tolist()]
                         yield pa.RecordBatch.from_arrays(
                             [ids.take(pa.array(document + part.first)), pa.array(rows[document + part.first]), pa.array(np.full(len(hashes), size, np.int32)),
-                             pa.array(hashes.view(np.int64)), pa.array(first - template.bounds[document]),
-                             pa.array([template.slots(f, size) for f in first.tolist()], pa.list_(pa.int64()))], schema=_FOUND_SCHEMA)
+                             pa.array(np.full(len(hashes), literal)), pa.array(hashes.view(np.int64)), pa.array(first - template.bounds[document]),
+                             pa.array(slots, pa.list_(pa.int64()))], schema=_FOUND_SCHEMA)
     return texts.mapInArrow(run, _FOUND)
 
 
@@ -117,19 +144,20 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
     ``coverage`` is the share of the item's windows found in the document whose
     placeholder values are consistent: each value of the item stands for one value of
     the document throughout. Of several occurrences the best counts. ``reparameterised``
-    tells that some values differ. Null or empty texts, items of fewer than
+    tells that some values differ. Items whose windows are all mostly placeholders are
+    found word for word only. Null or empty texts, items of fewer than
     five words and items without an id match nothing. Rows that share a doc_id are judged apart.
     """
     named = lambda table, key: table.select(F.col(key).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").alias("text"))
-    items = stored(_window_rows(named(benchmark, "item_id").where("id is not null"), None).withColumnsRenamed({"row": "item_row", "id": "item_id", "place": "item_place", "slots": "item_slots"}), "items")
+    items = stored(_window_rows(named(benchmark, "item_id").where("id is not null"), _own_windows).withColumnsRenamed({"row": "item_row", "id": "item_id", "place": "item_place", "slots": "item_slots"}), "items")
     texts = named(documents, "doc_id")
-    sizes = [r.size for r in items.select("size").distinct().collect()]
+    kinds = [(r["size"], r["literal"]) for r in items.select("size", "literal").distinct().collect()]
     blocks = -(-items.count() // BLOCK_WINDOWS)
     found = None
     for block in range(blocks):
         hashes = items.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).select("window").distinct().toArrow().column("window").to_numpy()
         wanted = texts.sparkSession.sparkContext.broadcast(LookupTable(hashes.view(np.uint64)))
-        part = _window_rows(texts, sizes, wanted)
+        part = _window_rows(texts, partial(_wanted_windows, kinds=kinds, wanted=wanted))
         found = part if found is None else found.unionByName(part)
     if found is None:
         return texts.limit(0).select(F.col("id").alias("doc_id"), F.col("id").alias("item_id"), F.lit(0.0).alias("coverage"), F.lit(False).alias("reparameterised"))
@@ -140,7 +168,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
     parts = [F.struct(F.lit(width).alias("width"), F.floor((offset + shift) / width).cast("long").alias("at")) for width, shift in ((1, 0), (16, 0), (16, 8))]
     parts.append(F.struct(F.lit(0).alias("width"), F.lit(0).cast("long").alias("at")))
     occurrence = ["row", "item_row", "part"]
-    matched = stored(found.join(items, ["size", "window"]).withColumn("part", F.explode(F.array(*parts))).groupBy("id", "item_id", *occurrence, "item_place")
+    matched = stored(found.join(items, ["size", "literal", "window"]).withColumn("part", F.explode(F.array(*parts))).groupBy("id", "item_id", *occurrence, "item_place")
                      .agg(F.min(F.struct("place", "slots", "item_slots")).alias("m")), "matched")
     pairs = matched.select(*occurrence, "item_place", F.explode(F.arrays_zip("m.slots", "m.item_slots")).alias("s"))
     values = pairs.groupBy(*occurrence, F.col("s.item_slots").alias("value")).agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))

@@ -174,6 +174,18 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id, r.reparameterised) for r in found) == [(1, 1, False), (2, 1, True)]
 
 
+def test_benchmark_items_in_title_case_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who Wrote The Famous Play Hamlet And When Was It Written"), (2, "Name Five Rivers In Europe")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Quiz night. Who Wrote The Famous Play Hamlet And When Was It Written? Nobody knew."),
+        (2, "Quiz night. Who Wrote The Famous Play Othello And Where Was It Staged? Nobody knew."),
+        (3, "we were told to Name Five Rivers In Europe before lunch"),
+        (4, "Name Five Lakes In Europe")], "doc_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.reparameterised) for r in found) == [(1, 1, 1.0, False), (3, 2, 1.0, False)]
+
+
 def test_benchmark_item_is_found_behind_similar_questions(spark):
     # Worksheet made up for the test: half the question with other values comes before the exact one.
     item = "If Tom has 12 apples and Tom gives 5 apples to Anna then 12 less 5 apples are left for Tom and for Anna there are 5 apples"
