@@ -16,10 +16,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from strata.plans import changelog_jobs, history_jobs, layered_jobs, restore_jobs, serving_jobs, stream_jobs, topic_jobs, unified_jobs
+from strata.plans import changelog_jobs, customer_jobs, history_jobs, layered_jobs, restore_jobs, serving_jobs, stream_jobs, topic_jobs, unified_jobs
 from strata.session import build_session
 
-MODULES = [changelog_jobs, topic_jobs, restore_jobs, layered_jobs, unified_jobs, serving_jobs, history_jobs, stream_jobs]
+MODULES = [changelog_jobs, topic_jobs, restore_jobs, layered_jobs, unified_jobs, serving_jobs, history_jobs, customer_jobs, stream_jobs]
 
 
 def jobs() -> dict:
