@@ -149,7 +149,9 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
 def masked(documents: DataFrame) -> DataFrame:
     """``documents`` with every piece of personal data in ``text`` replaced by its kind in angle brackets."""
-    found = personal_data(documents.drop("spans"))
+    # The other columns travel under numbers, so that none is taken for one of the steps' own.
+    others = {name: f"_{i}" for i, name in enumerate(documents.columns) if name != "text"}
+    found = personal_data(documents.withColumnsRenamed(others))
     by_place = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -160,7 +162,8 @@ def masked(documents: DataFrame) -> DataFrame:
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], added).alias("text"))
 
     replaced = F.aggregate(by_place, begin, step, lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, replaced).otherwise(F.col("text"))).drop("spans").select(documents.columns)
+    text = F.when(F.size("spans") > 0, replaced).otherwise(F.col("text")).alias("text")
+    return found.select(*[F.col(others[name]).alias(name) if name in others else text for name in documents.columns])
 
 
 def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
