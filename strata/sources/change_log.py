@@ -40,7 +40,8 @@ class ChangeLog:
             touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
             known = self._stored().where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)).select(*identity)
             fresh = fresh.join(known, identity, "left_anti")
-        write_parquet(fresh.repartition("bucket"), f"{self.path}/batch_id={batch_id}", mode="overwrite", partition_by=["bucket"])
+        # A large batch's buckets are split over several tasks.
+        write_parquet(fresh.hint("rebalance", F.col("bucket")), f"{self.path}/batch_id={batch_id}", mode="overwrite", partition_by=["bucket"])
 
     def _stored(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, T.StructType(self.columns.fields + _PLACE))

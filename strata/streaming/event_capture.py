@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas as S
+from strata.functions import json_codec
 from strata.sources import cdc
 from strata.sources.change_log import ChangeLog
 from strata.sources.tables import read_or_empty, write_parquet
@@ -34,21 +35,21 @@ class EventCapture:
         self.logs = {topic: ChangeLog(spark, f"{state_dir}/{topic}", key, changes) for topic, (_, changes, key) in SOURCE_TABLES.items()}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch of events to the logs; a replay gives the same."""
-        batch = batch.persist()
-        try:
-            aside = batch.where(~F.col("topic").isin(*SOURCE_TABLES) | F.col("topic").isNull()).withColumn(cdc.PROBLEM, F.lit("unknown topic"))
-            for topic, (row, _, key) in SOURCE_TABLES.items():
-                decoded = cdc.decode_events(batch.where(F.col("topic") == topic), row, key).persist()
-                try:
-                    self.logs[topic].append(decoded.where(F.col(cdc.PROBLEM).isNull()), batch_id)
-                    bad = decoded.where(F.col(cdc.PROBLEM).isNotNull()).select(F.lit(topic).alias("topic"), "value", cdc.PROBLEM)
-                    write_parquet(bad, f"{self.state_dir}/undecodable/{topic}/batch_id={batch_id}", mode="overwrite")
-                finally:
-                    decoded.unpersist()
-            write_parquet(aside.select("topic", "value", cdc.PROBLEM), f"{self.state_dir}/undecodable/other/batch_id={batch_id}", mode="overwrite")
-        finally:
-            batch.unpersist()
+        """Append one micro-batch of events to the logs; a replay gives the same.
+
+        Each output reads the source again: packed event files unfold to many times
+        their size, too much for one task to keep.
+        """
+        aside = batch.where(~F.col("topic").isin(*SOURCE_TABLES) | F.col("topic").isNull()).withColumn(cdc.PROBLEM, F.lit("unknown topic"))
+        for topic, (row, _, key) in SOURCE_TABLES.items():
+            decoded = cdc.decode_events(batch.where(F.col("topic") == topic), row, key)
+            # The filters must not repeat the parsing of each event for every column.
+            good = json_codec.keep_where(decoded.withColumn("_good", F.col(cdc.PROBLEM).isNull()), "_good")
+            self.logs[topic].append(good, batch_id)
+            bad = json_codec.keep_where(decoded.withColumn("_bad", F.col(cdc.PROBLEM).isNotNull()), "_bad")
+            write_parquet(bad.select(F.lit(topic).alias("topic"), "value", cdc.PROBLEM),
+                          f"{self.state_dir}/undecodable/{topic}/batch_id={batch_id}", mode="overwrite")
+        write_parquet(aside.select("topic", "value", cdc.PROBLEM), f"{self.state_dir}/undecodable/other/batch_id={batch_id}", mode="overwrite")
 
     def undecodable(self) -> DataFrame:
         """``topic, value, _problem`` of every event that was set aside."""

@@ -8,6 +8,7 @@ import random
 from decimal import Decimal
 
 from strata.sources import tables
+from strata.sources.change_log import ChangeLog
 from strata.streaming.event_capture import capture_events
 
 
@@ -64,3 +65,17 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
 def _written(spark, scratch, events) -> str:
     tables.write_parquet(spark.createDataFrame([("orders", e) for e in events], "topic string, value string"), f"{scratch}/events")
     return f"{scratch}/events"
+
+
+def test_events_of_a_batch_are_not_kept_in_memory(spark, scratch, monkeypatch):
+    kept, append = [], ChangeLog.append
+
+    def watched(log, changes, batch_id):
+        append(log, changes, batch_id)
+        kept.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+
+    monkeypatch.setattr(ChangeLog, "append", watched)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    capture = capture_events(spark, _written(spark, scratch, GOOD), f"{scratch}/state")
+    assert kept == [before, before]
+    assert capture.logs["orders"].read().count() == len(GOOD)
