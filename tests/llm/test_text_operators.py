@@ -121,11 +121,55 @@ def test_word_scores_equal_brute_force(documents):
     assert all(r.score < 0 for r in got)
 
 
-def test_byte_probabilities_add_up_to_one(spark):
-    _, costs = byte_model.byte_costs(spark.createDataFrame([("abracadabra",), ("the cat sat on the mat",)], "text string"))
-    rows = 10.0 ** costs.reshape(-1, byte_model.SYMBOLS).astype(float)
-    rows[:, -1] *= 256 - (byte_model.SYMBOLS - 2)
-    assert np.allclose(rows.sum(axis=1), 1, atol=1e-3)
+def symbols_of(text: str | None) -> list[int]:
+    """The text's bytes behind five marks, and its end."""
+    return [ord("A")] * 5 + [*lowered(text).encode(), ord("A")]
+
+
+def trie_of(texts: list[str | None]) -> dict[tuple, Counter]:
+    trie: dict[tuple, Counter] = {}
+    for s in map(symbols_of, texts):
+        for i in range(5, len(s)):
+            for length in range(6):
+                trie.setdefault(tuple(s[i - length:i]), Counter())[s[i]] += 1
+    return trie
+
+
+def test_byte_probabilities_add_up_to_one():
+    texts = ["abracadabra", "the cat sat on the mat", "日本 語", "\x00"]
+    grams = np.array([int.from_bytes(bytes(s[i - 5:i + 1])) for s in map(symbols_of, texts) for i in range(5, len(s))], np.uint64)
+    levels = byte_model.trie_levels(grams, np.ones(len(grams), np.int64), 5, [])
+    contexts = [*np.unique(grams >> np.uint64(8)), *(int.from_bytes(c) for c in (b"zzzzz", b"xxxat", b"\xff\xff\xff\xffa"))]
+    alphabet = np.array([b for b in range(256) if not ord("B") <= b <= ord("Z")], np.uint64)
+    for context in contexts:
+        assert np.isclose((10 ** byte_model.symbol_scores(np.uint64(context) << np.uint64(8) | alphabet, levels)).sum(), 1, atol=1e-9)
+
+
+def test_byte_scores_equal_brute_force(documents):
+    held = lambda i: i is not None and i % 5 == 1
+    trie = trie_of([t for i, t in made_up_texts() if not held(i)])
+
+    def score(text: str | None) -> float:
+        s, total = symbols_of(text), 0.0
+        for i in range(5, len(s)):
+            out: set[int] = set()
+            for length in (5, 4, 3, 2, 1, 0):
+                seen = {b: n for b, n in trie.get(tuple(s[i - length:i]), {}).items() if b not in out}
+                if not seen:
+                    continue
+                whole = sum(seen.values()) + len(seen)
+                total += math.log10(seen.get(s[i], len(seen)) / whole)
+                if s[i] in seen:
+                    break
+                out |= set(seen)
+            else:
+                total -= math.log10(256 - 26 + 1 - len(out))
+        return total
+
+    in_order = lambda rows: np.array(sorted((-1 if i is None else i, x) for i, x in rows))
+    got = in_order((r.doc_id, r.score) for r in byte_model.scored_documents(documents, "doc_id % 5 = 1").collect())
+    expected = in_order((i, score(t)) for i, t in made_up_texts())
+    assert got.shape == expected.shape and np.allclose(got, expected, rtol=1e-6, atol=1e-4)
 
 
 def test_repeated_passages_are_found_from_both_sides(documents):
