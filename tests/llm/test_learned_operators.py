@@ -35,6 +35,17 @@ def test_quality_keeps_clean_text_of_scarce_languages(spark):
     assert kept("aa") > 0.98 and kept("bb") > 0.97 and kept("cc") == 1
 
 
+def test_quality_model_counts_every_trusted_document(spark):
+    # Texts made up for the test: each has a word of its own, which the model knows if it was counted on that text.
+    docs = spark.range(10_000).selectExpr("id as doc_id", "concat('one word', id, ' of many') as text", "'en' as lang")
+    learned = docs.where("pmod(xxhash64(doc_id, 'half'), 2) = 0")
+    judged = quality.judged_quality(docs, docs.selectExpr("doc_id", "1 as quality")).cache()
+    low, high = judged.selectExpr("min(perplexity)", "max(perplexity)").first()
+    assert high > 1.1 * low
+    known = {r.doc_id for r in judged.where(judged.perplexity < (low * high) ** 0.5).collect()}
+    assert known == {r.doc_id for r in learned.collect()}
+
+
 def test_toxicity_on_held_out_documents(spark, tables):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
     held = [(r.predicted, labels[r.doc_id]) for r in toxicity.document_toxicity(spark, tables).collect() if r.held_out and r.doc_id in labels]
