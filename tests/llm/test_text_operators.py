@@ -197,6 +197,31 @@ def test_passages_are_found_behind_earlier_texts_with_the_same_phrases(spark):
     assert {(r.doc_id, r.other_doc_id) for r in found} == {(276, 277), (277, 276)}
 
 
+@pytest.mark.parametrize("others", [0, 12])
+def test_changed_passages_are_found_behind_earlier_texts_with_the_same_phrases(spark, others):
+    # Texts made up for the test: every 5-gram of the passage also occurs in earlier texts, and ``others`` share 20 words of it.
+    pick = random.Random(9)
+    word = lambda: "".join(pick.choice("aeioustrnl") for _ in range(8))
+    prose = lambda n: [word() for _ in range(n)]
+    passage = prose(70)
+    texts = [prose(60) + passage[k:k + 5] + prose(60) for k in range(66) for _ in range(6)]
+    texts += [prose(60) + passage[k:k + 20] + prose(60) for k in (0, 25, 50) for _ in range(others)]
+    first = len(texts)
+    texts += [prose(60) + passage[:35] + [word()] + passage[36:] + prose(60) for _ in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == {(first, first + 1), (first + 1, first)}
+
+
+def test_passages_between_many_changes_are_found():
+    words = np.random.default_rng(3).integers(1, 2**50, 400)
+    changed = words.copy()
+    changed[::30] += 1
+    ngrams = [sum(w[k:len(w) - 4 + k] * (2 * k + 3) for k in range(5)) for w in (words, changed)]
+    found = repeated_passages.shared_passages(*ngrams, 0.75, 50)
+    assert len(found) > 3 and all(n >= 50 and m >= 50 and s >= 0.75 for _, n, _, m, s in found)
+
+
 @pytest.mark.parametrize("held", [repeated_passages.MATCHES, 10])
 def test_a_repeated_phrase_does_not_split_a_passage(monkeypatch, held):
     monkeypatch.setattr(repeated_passages, "MATCHES", held)
